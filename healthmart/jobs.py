@@ -349,3 +349,30 @@ def approx_active_insurers_by_state(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_lives_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_lives_quantiles(_star(spark, base_dir))
+
+
+# -- operations ------------------------------------------------------------------------------
+
+def materialize_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    from healthmart.plans.maintenance import materialize_reports as materialize
+
+    return materialize(_refreshed(spark, base_dir))
+
+
+INCREMENTAL_CUTOFF = "2025-10-01 00:00:00"
+
+
+def incremental_period_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from healthmart.plans.maintenance import incremental_period_refresh as refresh
+
+    cutoff = dt.datetime.fromisoformat(INCREMENTAL_CUTOFF)
+    return refresh(spark, _new_warehouse(spark), read_sources(spark, base_dir), cutoff)
+
+
+def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    from healthmart.plans.maintenance import rerun_after_stop as rerun
+
+    return rerun(spark, base_dir, scratch_folder(spark, "clean-run"),
+                 scratch_folder(spark, "resumed-run"), row_minimums=REFRESH_ROW_MINIMUMS)
