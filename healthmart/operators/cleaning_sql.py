@@ -129,7 +129,7 @@ dim_plan AS (
   WHERE rn = 1)"""
 
 ENROLLMENT_ROWS_CTE = f"""enr_rows AS (
-  SELECT src_file,
+  SELECT src_file, received_at,
     {month_sql('id_cmpt_movel')} AS sk_data,
     {pad_sql('cd_operadora')} AS registro_ans,
     {clean_sql('cd_plano')} AS cd_produto,
@@ -140,7 +140,7 @@ ENROLLMENT_ROWS_CTE = f"""enr_rows AS (
   FROM enrollment_counts)"""
 
 LEDGER_ROWS_CTE = f"""led_typed AS (
-  SELECT src_file,
+  SELECT src_file, received_at,
     {date_sql('data')} AS sk_data,
     {pad_sql('reg_ans')} AS registro_ans,
     cd_conta_contabil, descricao AS descricao_conta,
