@@ -23,7 +23,7 @@ def _row_counts(minimums) -> str:
 
 _FOCUS = (f"SELECT 'operadora_destaque' AS verificacao, 'dim_operadora' AS tabela, "
           f"CAST(count(*) FILTER (WHERE registro_ans = '{FOCUS}') AS DOUBLE) AS observado, "
-          f"1.0 AS limite, "
+          f"CAST(1.0 AS DOUBLE) AS limite, "
           f"CASE WHEN count(*) FILTER (WHERE registro_ans = '{FOCUS}') >= 1 THEN 'PASS' "
           f"ELSE 'FAIL' END AS status FROM dim_insurer")
 # Rows of unknown insurers are set aside before storing: no NULL keys.
