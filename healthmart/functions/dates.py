@@ -11,38 +11,28 @@ from healthmart.functions.text import col_of, strip_text
 # of day with optional fractional seconds, and Brazilian 'dd/MM/yyyy'.
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
 _BR_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_MONTH_KEY = r"^([0-9]{4})-([0-9]{1,2})$"
+_MONTH_KEY = r"^[0-9]{4}-[0-9]{1,2}$"
 
 
 def parse_date(c: str | Column) -> Column:
     """Calendar date from the accepted forms; NULL for anything else,
     impossible dates included ('2025-02-30', '0000-00-00')."""
     t = strip_text(c)
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(t, _ISO_DATE, 1),
-        F.regexp_extract(t, _ISO_DATE, 2),
-        F.regexp_extract(t, _ISO_DATE, 3),
-    )
-    br = F.concat_ws(
-        "-",
-        F.regexp_extract(t, _BR_DATE, 3),
-        F.regexp_extract(t, _BR_DATE, 2),
-        F.regexp_extract(t, _BR_DATE, 1),
-    )
     return (
-        F.when(t.rlike(_ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
-        .when(t.rlike(_BR_DATE), F.try_to_date(br, "yyyy-MM-dd"))
+        F.when(t.rlike(_ISO_DATE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+        .when(t.rlike(_BR_DATE), F.try_to_date(t, "dd/MM/yyyy"))
     )
 
 
 def parse_month_key(c: str | Column) -> Column:
-    """First day of a 'yyyy-M' or 'yyyy-MM' reporting month; NULL otherwise."""
+    """First day of a 'yyyy-M' or 'yyyy-MM' reporting month; NULL otherwise.
+
+    Four digits, '-', then one or two digits of 1 to 12.
+    """
     t = strip_text(c)
-    year = F.regexp_extract(t, _MONTH_KEY, 1).try_cast("int")
-    month = F.regexp_extract(t, _MONTH_KEY, 2).try_cast("int")
-    valid = t.rlike(_MONTH_KEY) & month.between(1, 12)
-    return F.when(valid, F.make_date(year, month, F.lit(1)))
+    month_no = F.substring(t, 6, 2).try_cast("int")
+    valid = t.rlike(_MONTH_KEY) & month_no.between(1, 12)
+    return F.when(valid, F.make_date(F.substring(t, 1, 4).try_cast("int"), month_no, F.lit(1)))
 
 
 def quarter_label(d: str | Column) -> Column:

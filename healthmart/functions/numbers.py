@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from healthmart.functions.text import WHITESPACE_CLASS, col_of, strip_text
+from healthmart.functions.text import WHITESPACE_CHARS, col_of, strip_text
 
 MONEY_TYPE = "decimal(18,2)"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -17,8 +17,8 @@ def money_text(c: str | Column) -> Column:
     Removes every 'R$' and every white-space character, then the thousands
     dots, then turns the decimal comma into a point.
     """
-    t = F.regexp_replace(col_of(c), rf"R\$|{WHITESPACE_CLASS}", "")
-    return F.translate(F.translate(t, ".", ""), ",", ".")
+    without_currency = F.replace(col_of(c), F.lit("R$"), F.lit(""))
+    return F.translate(F.translate(without_currency, WHITESPACE_CHARS + ".", ""), ",", ".")
 
 
 def parse_money(c: str | Column) -> Column:
@@ -34,7 +34,7 @@ def parse_money(c: str | Column) -> Column:
 def parse_count(c: str | Column) -> Column:
     """Integer count truncated toward zero; 0 when unreadable or out of range."""
     t = strip_text(c)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    whole = F.substring_index(t, ".", 1)
     value = F.when(t.rlike(_DECIMAL_NUMBER), whole.try_cast("int"))
     return F.coalesce(value, F.lit(0))
 

@@ -13,7 +13,10 @@ WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same white-space characters as one string, for character-wise trimming
+# and deletion without regular expressions.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: str | Column) -> Column:
@@ -21,14 +24,17 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind; keep inner text."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind; keep inner text.
+
+    Character-set trimming (``btrim``), which costs far less per row than a
+    regular expression.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: str | Column) -> Column:
     """NULL for an empty string, the value otherwise."""
-    c = col_of(c)
-    return F.when(c != "", c)
+    return F.nullif(col_of(c), F.lit(""))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -42,12 +48,17 @@ def pad_registry_code(c: str | Column) -> Column:
     Longer codes are kept whole; an empty code is NULL.
     """
     t = clean_text(c)
-    return F.when(F.length(t) < 6, F.lpad(t, 6, "0")).otherwise(t)
+    return F.lpad(t, F.greatest(F.length(t), F.lit(6)), F.lit("0"))
 
 
 def normalize_state(c: str | Column) -> Column:
-    """Two-letter upper-case state from free text ('Bahia' gives 'BA')."""
-    return F.substring(F.upper(clean_text(c)), 1, 2)
+    """Two-letter upper-case state from free text ('Bahia' gives 'BA').
+
+    Values already in that form skip the (costly) Unicode upper-casing.
+    """
+    c = col_of(c)
+    return F.when(c.rlike("^[A-Z]{2}$"), c).otherwise(
+        F.substring(F.upper(clean_text(c)), 1, 2))
 
 
 def nullify_sentinel(c: str | Column, sentinel: str = "nan") -> Column:

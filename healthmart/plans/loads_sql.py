@@ -59,3 +59,21 @@ SELECT 'fact_financeiro', trimestre_ref, CAST(count(*) AS BIGINT)
 FROM F WHERE trimestre_ref IN (SELECT trimestre_ref FROM F
                                WHERE received_at >= TIMESTAMP '2025-10-01 00:00:00')
 GROUP BY 1, 2""")
+
+_WEEKDAYS = "['Domingo', 'Segunda-feira', 'Terca-feira', 'Quarta-feira', 'Quinta-feira', " \
+            "'Sexta-feira', 'Sabado']"
+_MONTHS = "['Janeiro', 'Fevereiro', 'Marco', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', " \
+          "'Setembro', 'Outubro', 'Novembro', 'Dezembro']"
+
+BUILD_CALENDAR_SQL = with_ctes(STAR_CTES + """,
+bounds AS (
+  SELECT make_date(least(2020, year(min(d))), 1, 1) AS lo,
+         make_date(greatest(2026, year(max(d))), 12, 31) AS hi
+  FROM (SELECT sk_data AS d FROM enr_rows UNION ALL SELECT sk_data FROM led_rows))""", f"""
+SELECT CAST(d AS DATE) AS sk_data, CAST(year(d) AS SMALLINT) AS ano,
+  CAST(CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS SMALLINT) AS semestre,
+  CAST(quarter(d) AS SMALLINT) AS trimestre, CAST(month(d) AS SMALLINT) AS mes,
+  {_MONTHS}[month(d)] AS nome_mes, CAST(weekofyear(d) AS SMALLINT) AS semana_ano,
+  CAST(day(d) AS SMALLINT) AS dia, {_WEEKDAYS}[dayofweek(d) + 1] AS dia_semana,
+  dayofweek(d) IN (0, 6) AS is_fim_semana
+FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)""")

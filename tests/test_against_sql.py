@@ -61,6 +61,7 @@ CASES = {
                                 reports_sql.LEDGER_SUBTOTAL_OVERLAP_SQL),
     "check_loss_ratio": (jobs.check_loss_ratio, checks_sql.CHECK_LOSS_RATIO_SQL),
     "check_focus_present": (jobs.check_focus_present, checks_sql.CHECK_FOCUS_PRESENT_SQL),
+    "build_calendar": (jobs.build_calendar, loads_sql.BUILD_CALENDAR_SQL),
 }
 # Jobs that write a warehouse first; slower, so run on the small tables only.
 LOAD_CASES = {
