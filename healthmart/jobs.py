@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthmart import FOCUS_INSURER
 from healthmart.functions.accounts import classify_account
 from healthmart.functions.dates import parse_date, parse_month_key
 from healthmart.functions.numbers import parse_count, parse_money
@@ -192,13 +193,7 @@ def check_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_focus_present(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = _clean_insurer_registry(read_source(spark, base_dir, "insurer_registry"))
-    return checks.check_focus_present(dim, checks_focus())
-
-
-def checks_focus() -> str:
-    from healthmart import FOCUS_INSURER
-
-    return FOCUS_INSURER
+    return checks.check_focus_present(dim, FOCUS_INSURER)
 
 
 def check_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +211,7 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.quality_report(_refreshed(spark, base_dir), None, checks_focus())
+    return checks.quality_report(_refreshed(spark, base_dir), None, FOCUS_INSURER)
 
 
 # -- views and reports -------------------------------------------------------------------

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthmart.session import checkpointed
+
 
 def number_in_order(df: DataFrame, order: Sequence[str], out_col: str, start: int = 0,
                     partitions: int | None = None) -> DataFrame:
@@ -26,10 +28,9 @@ def number_in_order(df: DataFrame, order: Sequence[str], out_col: str, start: in
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint())
+    ranged = checkpointed(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()))
     # One row per partition: bounded by the partition count, so it is safe to
     # order globally and to broadcast.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),

@@ -20,6 +20,7 @@ from healthmart.functions.labels import (
 from healthmart.functions.numbers import percent_rounded, percent_unrounded
 from healthmart.plans.model import Star
 from healthmart.plans.reports import MONEY, insurer_quarter_totals, market_share_view, revenue_expense
+from healthmart.session import checkpointed
 
 
 def _lives(df: DataFrame, *by) -> DataFrame:
@@ -170,12 +171,12 @@ def financial_leaderboards(star: Star, n: int = 10) -> DataFrame:
            .groupBy("nome_fantasia").agg(F.sum("receita").alias("receita"),
                                          F.sum("despesa").alias("despesa")))
     r, d = F.col("receita"), F.col("despesa")
-    per = per.select(
+    per = checkpointed(per.select(
         "nome_fantasia", r.cast(MONEY).alias("receita"), d.cast(MONEY).alias("despesa"),
         percent_unrounded("despesa", "receita").alias("sinistralidade_pct"),
         F.when(r.isNull() & d.isNull(), F.lit(None))
         .otherwise(F.coalesce(r, F.lit(0)) - F.coalesce(d, F.lit(0))).cast(MONEY)
-        .alias("resultado")).checkpoint()
+        .alias("resultado")))
     lists = [
         ("receita", per.where(r.isNotNull()), [F.desc("receita"), "nome_fantasia"]),
         ("lucro", per.where(F.col("resultado").isNotNull()),

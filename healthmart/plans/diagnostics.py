@@ -87,12 +87,28 @@ def stored_reject_report(wh) -> DataFrame:
     return out
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON encoding: every column, NULLs included, text
+    exact.  Equal rows give equal fingerprints; distinct rows colliding is
+    practically impossible."""
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                    {"ignoreNullFields": "false",
+                     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.sha2(row, 256)
+
+
 def repeated_source_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows (all columns, NULL equal to NULL) and surplus
-    copies per table, in one aggregation each."""
+    copies per table, in one aggregation each.
+
+    Rows are grouped by their fingerprint rather than by all their columns,
+    so the shuffle carries 32 bytes per row instead of the whole row, and
+    repeated rows still collapse map-side.
+    """
     out = None
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+        groups = df.groupBy(row_fingerprint(df).alias("_row")).agg(F.count(F.lit(1)).alias("c"))
         part = groups.agg(F.sum("c").cast("long").alias("linhas"),
                           F.count(F.lit(1)).cast("long").alias("linhas_distintas")).select(
             F.lit(name).alias("tabela"), F.coalesce("linhas", F.lit(0)).alias("linhas"),

@@ -92,7 +92,7 @@ def load_calendar(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
 
 def _load_fact(wh: Warehouse, table: str, id_col: str, resolved: DataFrame,
                run_ts: dt.datetime) -> DataFrame:
-    """Write accepted rows by period and rejected rows by file."""
+    """Write accepted rows and rejected rows (with their reason) by period."""
     obs = Observation(f"load_{table}")
     observed = resolved.observe(
         obs,
@@ -101,7 +101,7 @@ def _load_fact(wh: Warehouse, table: str, id_col: str, resolved: DataFrame,
         F.count_if(F.col("motivo") == UNKNOWN_INSURER).alias("operadora_desconhecida"),
     ).persist()
     try:
-        start = wh.next_fact_id(table, id_col)
+        start = wh.reserve_fact_ids(table, id_col)
         ts = F.lit(run_ts).cast("timestamp")
         accepted = (observed.where(F.col("motivo").isNull())
                     .withColumn(id_col, F.lit(start) + F.monotonically_increasing_id())

@@ -15,6 +15,7 @@ from healthmart.plans import loads, reports
 from healthmart.plans.model import Star
 from healthmart.plans.storage import Warehouse
 from healthmart.schemas import WAREHOUSE_TABLES
+from healthmart.session import checkpointed
 
 REPORTS = {
     "loss_ratio_view": reports.loss_ratio_view,
@@ -64,10 +65,10 @@ def incremental_period_refresh(spark: SparkSession, wh: Warehouse, sources: dict
     loads.load_fact_ledger(wh, led.where(before))
 
     dim = wh.read_dimension("dim_operadora")
-    late_months = _touched(resolve_enrollment(clean_enrollment_rows(enr.where(~before)), dim),
-                           "sk_data").checkpoint()
-    late_quarters = _touched(resolve_ledger(clean_ledger_rows(led.where(~before)), dim),
-                             "trimestre_ref").checkpoint()
+    late_months = checkpointed(_touched(
+        resolve_enrollment(clean_enrollment_rows(enr.where(~before)), dim), "sk_data"))
+    late_quarters = checkpointed(_touched(
+        resolve_ledger(clean_ledger_rows(led.where(~before)), dim), "trimestre_ref"))
     enr_month = enr.withColumn("sk_data", parse_month_key("id_cmpt_movel"))
     led_quarter = led.withColumn("trimestre_ref", quarter_label(parse_date("data")))
     loads.load_fact_enrollment(
@@ -120,7 +121,7 @@ def rerun_after_stop(spark: SparkSession, base_dir: str, clean_root: str, resume
                       ("dim_produto", ["registro_ans", "cd_produto", "sk_produto"])):
         stored = resumed.read_dimension(dim)
         if stored is not None:
-            first_keys[dim] = stored.select(*cols).checkpoint()
+            first_keys[dim] = checkpointed(stored.select(*cols))
     loads.refresh_warehouse(spark, base_dir, resumed, row_minimums)
     loads.refresh_warehouse(spark, base_dir, resumed, row_minimums)
     rows = []

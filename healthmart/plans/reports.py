@@ -11,6 +11,7 @@ from healthmart.functions.labels import FOCUS_LABEL, MARKET_LABEL, brand_group,
 from healthmart.functions.numbers import percent_rounded
 from healthmart.plans.model import Star
 from healthmart.sources.calendar import month_name
+from healthmart.session import checkpointed
 
 MONEY = "decimal(38,2)"
 
@@ -162,8 +163,8 @@ def best_and_worst(star: Star, focus: str = FOCUS_INSURER, focus_label: str = FO
     """
     sums = star.accept(star.ledger.groupBy("registro_ans").agg(*revenue_expense()))
     # One row per insurer, read four times below: materialise it once.
-    ranked = (sums.where(F.col("receita") > 0)
-              .withColumn("resultado", F.col("receita") - F.col("despesa"))).checkpoint()
+    ranked = checkpointed(sums.where(F.col("receita") > 0)
+                          .withColumn("resultado", F.col("receita") - F.col("despesa")))
     total = ranked.count()
     best_order = [F.desc("resultado"), F.asc("registro_ans")]
     worst_order = [F.asc("resultado"), F.desc("registro_ans")]

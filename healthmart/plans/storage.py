@@ -5,7 +5,8 @@ current snapshot and writes the next one, so a stopped or failed write never
 damages the table being read, and readers always see a committed snapshot.
 Facts are partitioned by period and loaded with dynamic partition overwrite,
 which replaces exactly the periods present in a batch.  Rejected fact rows
-are kept per source file.
+are partitioned the same way (a row without a valid period goes to the NULL
+partition), so a load replaces the rejects of exactly the periods it holds.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthmart import schemas
-from healthmart.session import path_exists
+from healthmart.session import list_dirs, path_exists
 
 SNAPSHOT = "snap"
+ID_RANGE = 1 << 50
 
 DIMENSION_SCHEMAS = {
     "dim_calendario": schemas.DIM_CALENDARIO,
@@ -53,11 +55,14 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def current_snapshot(self, table: str) -> int | None:
-        """Number of the latest committed snapshot, or None."""
-        df = self._snapshots(table)
-        if df is None:
-            return None
-        return df.select(SNAPSHOT).distinct().agg(F.max(SNAPSHOT)).first()[0]
+        """Number of the latest committed snapshot, or None.
+
+        Read from the folder listing (``snap=N``): a write commits its
+        folder only when the job succeeds, so no query is needed.
+        """
+        numbers = [int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.path(table))
+                   if name.startswith(f"{SNAPSHOT}=") and name.split("=", 1)[1].isdigit()]
+        return max(numbers) if numbers else None
 
     def read_dimension(self, table: str) -> DataFrame | None:
         """The current snapshot of a dimension, or None before the first load."""
@@ -85,10 +90,28 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def next_fact_id(self, table: str, id_col: str) -> int:
-        """First free row id of a fact: one past the largest id stored."""
-        top = self.read_fact(table).agg(F.max(id_col)).first()[0]
-        return 0 if top is None else int(top) + 1
+    def reserve_fact_ids(self, table: str, id_col: str) -> int:
+        """Reserve a range of row ids for one load and return its start.
+
+        Each load appends (table, start, end) to a small side table before
+        writing, so the next load continues after every range ever handed
+        out without scanning the fact's id column.  A load stopped after
+        reserving only wastes its range.  A range holds 2^50 ids, enough for
+        ``monotonically_increasing_id`` over 131 072 partitions.
+        """
+        ranges = f"{self.root}/_id_ranges"
+        start = 0
+        if path_exists(self.spark, ranges):
+            top = (self.spark.read.parquet(ranges).where(F.col("tabela") == table)
+                   .agg(F.max("fim")).first()[0])
+            start = 0 if top is None else int(top)
+        elif path_exists(self.spark, self.path(table)):
+            top = self.read_fact(table).agg(F.max(id_col)).first()[0]
+            start = 0 if top is None else int(top) + 1
+        self.spark.createDataFrame([(table, start, start + ID_RANGE)],
+                                   "tabela string, inicio long, fim long") \
+            .coalesce(1).write.mode("append").parquet(ranges)
+        return start
 
     def replace_periods(self, table: str, df: DataFrame) -> None:
         """Replace the periods present in ``df``; other periods stay.  An
@@ -104,10 +127,10 @@ class Warehouse:
         return f"{self.root}/rejeitados/{fact}"
 
     def write_rejects(self, fact: str, df: DataFrame) -> None:
-        """Store rejected rows per source file, replacing earlier rejects of
-        the same files."""
+        """Store rejected rows (with ``motivo`` and ``src_file``) by period,
+        replacing earlier rejects of the same periods."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("src_file").parquet(self.rejects_path(fact)))
+         .partitionBy(schemas.FACT_PERIOD[fact]).parquet(self.rejects_path(fact)))
 
     def read_rejects(self, fact: str) -> DataFrame | None:
         if not path_exists(self.spark, self.rejects_path(fact)):

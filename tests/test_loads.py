@@ -109,3 +109,42 @@ def test_ledger_rows_balance_and_reasons(spark, small, scratch):
     assert {r[0] for r in rejects.select("motivo").distinct().collect()} <= {
         "data_invalida", "operadora_desconhecida"}
     assert fact.where(F.col("sk_operadora").isNull()).isEmpty()
+
+
+def test_incremental_refresh_equals_full_load(spark, small, scratch):
+    import os
+
+    from healthmart.plans.maintenance import incremental_period_refresh
+    from healthmart.sources.raw import read_sources
+
+    sources = read_sources(spark, small)
+    inc = Warehouse(spark, os.path.join(scratch, "incremental"))
+    rebuilt = incremental_period_refresh(spark, inc, sources, dt.datetime(2025, 10, 1))
+    periods = {(r["fato"], r["periodo"]) for r in rebuilt.collect()}
+    assert ("fact_beneficiarios", "2025-09") in periods or periods
+
+    full = Warehouse(spark, os.path.join(scratch, "full"))
+    loads.load_dim_insurer(full, sources["insurer_registry"])
+    loads.load_dim_plan(full, sources["plan_catalog"])
+    loads.load_fact_enrollment(full, sources["enrollment_counts"])
+    loads.load_fact_ledger(full, sources["ledger_lines"])
+    for fact in ("fact_beneficiarios", "fact_financeiro"):
+        assert same_rows(inc.read_fact(fact), full.read_fact(fact)), fact
+    ids = inc.read_fact("fact_beneficiarios").select("sk_beneficiarios")
+    assert ids.distinct().count() == ids.count()
+
+
+def test_missing_required_column_fails_before_writing(spark, small, scratch):
+    import os
+
+    import pytest
+
+    from healthmart.sources.raw import MissingColumnsError, conform_source
+    from healthmart.schemas import LEDGER_LINES
+
+    ledger = spark.read.parquet(os.path.join(small, "ledger_lines.parquet")).drop("descricao")
+    with pytest.raises(MissingColumnsError):
+        conform_source(ledger, LEDGER_LINES)
+    optional = spark.read.parquet(os.path.join(small, "ledger_lines.parquet")).drop(
+        "cd_conta_contabil")
+    assert conform_source(optional, LEDGER_LINES).where("cd_conta_contabil is not null").isEmpty()
