@@ -25,10 +25,11 @@ def number_in_order(df: DataFrame, order: Sequence[str], out_col: str, start: in
     the numbering pass see the same rows in the same partitions even when
     executors are lost and tasks rerun.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    ranged = checkpointed(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data instead of using every shuffle partition.
+    ranges = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = checkpointed(ranges.sortWithinPartitions(*cols)
                           .withColumn("_part", F.spark_partition_id())
                           .withColumn("_pos", F.monotonically_increasing_id()))
     # One row per partition: bounded by the partition count, so it is safe to

@@ -42,7 +42,8 @@ def test_numbering_is_dense_and_partition_independent(spark):
     one = _keys(number_in_order(df.coalesce(1), ["k"], "sk", start=10, partitions=1), ["k", "sk"])
     many = _keys(number_in_order(df.repartition(7), ["k"], "sk", start=10, partitions=5),
                  ["k", "sk"])
-    assert one == many
+    sized_by_spark = _keys(number_in_order(df.repartition(7), ["k"], "sk", start=10), ["k", "sk"])
+    assert one == many == sized_by_spark
     assert [sk for _, sk in one] == list(range(11, 1008))
 
 
