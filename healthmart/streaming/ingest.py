@@ -50,26 +50,33 @@ def _write_batch(df: DataFrame, path: str) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def _ingest(spark: SparkSession, stream: DataFrame, wh: Warehouse, fact: str, id_col: str,
-            prepare, checkpoint_dir: str):
-    fact_path, quarantine_path = wh.path(fact), f"{wh.root}/quarentena/{fact}"
-
+def write_micro_batch(resolved: DataFrame, batch_id: int, wh: Warehouse, fact: str,
+                      id_col: str) -> None:
+    """Store one resolved micro-batch: accepted rows into ``fact`` and
+    rejected rows (with ``motivo``) into the quarantine, both in partitions
+    named after ``batch_id``.  Writing the same batch again replaces those
+    partitions, so a replay after a failure never duplicates rows."""
+    resolved = resolved.persist()
+    try:
+        ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        accepted = (resolved.where(F.col("motivo").isNull())
+                    .withColumn(id_col, F.lit(batch_id * _BATCH_ID_SHIFT)
+                                + F.monotonically_increasing_id())
+                    .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id))
+                    .drop("motivo", "src_file", "received_at"))
+        _write_batch(accepted, wh.path(fact))
+        rejected = (resolved.where(F.col("motivo").isNotNull())
+                    .drop("sk_operadora", "sk_produto")
+                    .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id)))
+        _write_batch(rejected, f"{wh.root}/quarentena/{fact}")
+    finally:
+        resolved.unpersist()
+
+
+def _ingest(stream: DataFrame, wh: Warehouse, fact: str, id_col: str, prepare,
+            checkpoint_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        resolved = prepare(batch).persist()
-        try:
-            ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-            accepted = (resolved.where(F.col("motivo").isNull())
-                        .withColumn(id_col, F.lit(batch_id * _BATCH_ID_SHIFT)
-                                    + F.monotonically_increasing_id())
-                        .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id))
-                        .drop("motivo", "src_file", "received_at"))
-            _write_batch(accepted, fact_path)
-            rejected = (resolved.where(F.col("motivo").isNotNull())
-                        .drop("sk_operadora", "sk_produto")
-                        .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id)))
-            _write_batch(rejected, quarantine_path)
-        finally:
-            resolved.unpersist()
+        write_micro_batch(prepare(batch), batch_id, wh, fact, id_col)
 
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint_dir)
@@ -89,7 +96,7 @@ def ingest_enrollment(spark: SparkSession, landing_dir: str, wh: Warehouse,
                                   dim_plan)
 
     stream = read_landing(spark, landing_dir, ENROLLMENT_COUNTS, files_per_batch)
-    return _ingest(spark, stream, wh, "fact_beneficiarios", "sk_beneficiarios", prepare,
+    return _ingest(stream, wh, "fact_beneficiarios", "sk_beneficiarios", prepare,
                    checkpoint_dir)
 
 
@@ -102,7 +109,7 @@ def ingest_ledger(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoi
         return resolve_ledger(clean_ledger_rows(batch, landing=True), dim_insurer)
 
     stream = read_landing(spark, landing_dir, LEDGER_LINES, files_per_batch)
-    return _ingest(spark, stream, wh, "fact_financeiro", "sk_financeiro", prepare,
+    return _ingest(stream, wh, "fact_financeiro", "sk_financeiro", prepare,
                    checkpoint_dir)
 
 

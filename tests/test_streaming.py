@@ -64,3 +64,21 @@ def test_monthly_lives_stream_counts_late_rows(spark, small, scratch):
         "uf").agg(F.sum("qtd_beneficiarios").cast("long").alias("total_vidas"),
                   F.count(F.lit(1)).cast("long").alias("linhas"))
     assert same_rows(got.select(*want.columns), want)
+
+
+def test_replayed_micro_batch_is_stored_once(spark, small, scratch):
+    from healthmart.operators.cleaning import clean_ledger_rows
+    from healthmart.operators.facts import resolve_ledger
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    dim = loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
+    batch = resolve_ledger(clean_ledger_rows(read_source(spark, small, "ledger_lines"),
+                                             landing=True), dim)
+    ingest.write_micro_batch(batch, 0, wh, "fact_financeiro", "sk_financeiro")
+    first = ingest.streamed_fact(spark, wh, "fact_financeiro").count()
+    # The same batch written again, as after a failure before the commit.
+    ingest.write_micro_batch(batch, 0, wh, "fact_financeiro", "sk_financeiro")
+    assert ingest.streamed_fact(spark, wh, "fact_financeiro").count() == first
+    accepted_only = batch.where(F.col("motivo").isNull()).limit(10)
+    ingest.write_micro_batch(accepted_only, 1, wh, "fact_financeiro", "sk_financeiro")
+    assert ingest.streamed_fact(spark, wh, "fact_financeiro").count() > first
