@@ -28,7 +28,6 @@ from healthmart.operators.upsert import insert_if_absent, upsert
 from healthmart.plans import approx, dashboard, diagnostics, loads, reports
 from healthmart.plans.model import Star
 from healthmart.plans.storage import Warehouse
-from healthmart.schemas import FACT_BENEFICIARIOS, FACT_FINANCEIRO
 from healthmart.session import scratch_folder
 from healthmart.sources.raw import read_source, read_sources
 

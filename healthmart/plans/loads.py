@@ -22,7 +22,7 @@ from healthmart.operators.dedup import keep_last
 from healthmart.operators.facts import UNKNOWN_INSURER, resolve_enrollment, resolve_ledger
 from healthmart.operators.keys import assign_keys
 from healthmart.operators.upsert import upsert
-from healthmart.functions.text import nullify_sentinel
+from healthmart.functions.text import clean_text, nullify_sentinel, pad_registry_code
 from healthmart.plans.storage import Warehouse
 from healthmart.sources.calendar import build_calendar, calendar_bounds
 from healthmart.sources.staging import read_staged, stage_sources
@@ -68,11 +68,19 @@ def _merge_dimension(wh: Warehouse, table: str, rows: DataFrame, natural_key: li
     return wh.write_dimension(table, merged)
 
 
+def _set_aside_keyless(wh: Warehouse, table: str, raw: DataFrame, key: F.Column) -> None:
+    """Keep the raw delivery rows whose natural key is empty, replacing the
+    rows set aside by an earlier load of the same table."""
+    (raw.where(key.isNull()).write.mode("overwrite")
+     .parquet(f"{wh.root}/rejeitados/{table}"))
+
+
 def load_dim_insurer(wh: Warehouse, registry: DataFrame,
                      run_ts: dt.datetime | None = None) -> DataFrame:
     """Upsert registry deliveries into ``dim_operadora``; returns the stored
-    table.  Keys never change once given; rows with a NULL code are set
-    aside by the cleaning."""
+    table.  Keys never change once given; rows with an empty code are set
+    aside under ``rejeitados/dim_operadora``."""
+    _set_aside_keyless(wh, "dim_operadora", registry, pad_registry_code("registro_operadora"))
     return _merge_dimension(wh, "dim_operadora", insurer_rows(registry), ["registro_ans"],
                             INSURER_COLUMNS, "sk_operadora", run_ts or load_time(),
                             {"situacao": "string"})
@@ -80,7 +88,11 @@ def load_dim_insurer(wh: Warehouse, registry: DataFrame,
 
 def load_dim_plan(wh: Warehouse, catalog: DataFrame,
                   run_ts: dt.datetime | None = None) -> DataFrame:
-    """Upsert catalogue deliveries into ``dim_produto``; returns the stored table."""
+    """Upsert catalogue deliveries into ``dim_produto``; returns the stored
+    table.  Rows without an insurer or plan code are set aside under
+    ``rejeitados/dim_produto``."""
+    key = F.when(clean_text("cd_plano").isNotNull(), pad_registry_code("registro_operadora"))
+    _set_aside_keyless(wh, "dim_produto", catalog, key)
     return _merge_dimension(wh, "dim_produto", plan_rows(catalog),
                             ["registro_ans", "cd_produto"], PLAN_COLUMNS, "sk_produto",
                             run_ts or load_time(), {"cobertura_acidente": "string"})

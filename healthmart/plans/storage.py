@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from healthmart import schemas
 from healthmart.session import list_dirs, path_exists
@@ -44,16 +43,6 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # -- dimensions -------------------------------------------------------
-    def _snapshots(self, table: str) -> DataFrame | None:
-        schema = T.StructType(DIMENSION_SCHEMAS.get(table, T.StructType()).fields
-                              + [T.StructField(SNAPSHOT, T.IntegerType())])
-        if not path_exists(self.spark, self.path(table)):
-            return None
-        reader = self.spark.read
-        if DIMENSION_SCHEMAS.get(table) is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
-
     def current_snapshot(self, table: str) -> int | None:
         """Number of the latest committed snapshot, or None.
 
@@ -69,7 +58,10 @@ class Warehouse:
         snap = self.current_snapshot(table)
         if snap is None:
             return None
-        return self._snapshots(table).where(F.col(SNAPSHOT) == snap).drop(SNAPSHOT)
+        reader = self.spark.read
+        if DIMENSION_SCHEMAS.get(table) is not None:
+            reader = reader.schema(DIMENSION_SCHEMAS[table])
+        return reader.parquet(f"{self.path(table)}/{SNAPSHOT}={snap}")
 
     def write_dimension(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return it as stored."""

@@ -149,3 +149,21 @@ def test_missing_required_column_fails_before_writing(spark, small, scratch):
     optional = spark.read.parquet(os.path.join(small, "ledger_lines.parquet")).drop(
         "cd_conta_contabil")
     assert conform_source(optional, LEDGER_LINES).where("cd_conta_contabil is not null").isEmpty()
+
+
+def test_rows_without_code_are_set_aside(spark, scratch):
+    from healthmart.schemas import INSURER_REGISTRY
+    from healthmart.sources.raw import conform_source
+
+    cols = "src_file string, src_line long, " + ", ".join(
+        f"{c} string" for c in INSURER_REGISTRY.columns)
+    # Made-up registry lines: one good, one with a NULL code, one with a blank code.
+    rows = [("cadop_2025_06.csv", 1, "12", None, "A", "a", "m", "c", "SP", None),
+            ("cadop_2025_06.csv", 2, None, None, "B", "b", "m", "c", "SP", None),
+            ("cadop_2025_06.csv", 3, " \t", None, "C", "c", "m", "c", "SP", None)]
+    raw = conform_source(spark.createDataFrame(rows, cols), INSURER_REGISTRY)
+    wh = Warehouse(spark, scratch)
+    dim = loads.load_dim_insurer(wh, raw)
+    assert [r["registro_ans"] for r in dim.collect()] == ["000012"]
+    aside = spark.read.parquet(f"{scratch}/rejeitados/dim_operadora")
+    assert sorted(r["razao_social"] for r in aside.collect()) == ["B", "C"]
