@@ -381,3 +381,11 @@ def build_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     dates = (_clean_enrollment_rows(sources["enrollment_counts"]).select("sk_data")
              .unionByName(_clean_ledger_rows(sources["ledger_lines"]).select("sk_data")))
     return calendar(spark, *calendar_bounds(dates))
+
+
+def loss_ratio_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.loss_ratio_trend(_star(spark, base_dir))
+
+
+def lives_by_contract_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.lives_by_contract_type(_star(spark, base_dir))

@@ -284,3 +284,37 @@ def insurer_scorecard(star: Star, mes: dt.date = dt.date(2025, 12, 1),
     return (dim.join(lives, "registro_ans", "left").join(money, "registro_ans", "left")
             .select("registro_ans", "nome_fantasia", "modalidade", "uf_operadora", "vidas",
                     "receita", "despesa", "sinistralidade_pct"))
+
+
+def loss_ratio_trend(star: Star) -> DataFrame:
+    """Each insurer's loss ratio per quarter beside its ratio in the
+    calendar quarter before (NULL when that quarter has no accepted rows),
+    and the change in percentage points.
+
+    The window runs over one row per insurer and quarter, partitioned by
+    insurer, so each window partition holds only that insurer's quarters.
+    """
+    t = insurer_quarter_totals(star).withColumn(
+        "sinistralidade_pct", percent_rounded("despesa", "receita"))
+    q = F.col("ano") * 4 + F.col("trimestre")
+    by_insurer = Window.partitionBy("registro_ans").orderBy(q)
+    prev_q = F.lag(q).over(by_insurer)
+    prev_ratio = F.when(prev_q == q - 1, F.lag("sinistralidade_pct").over(by_insurer))
+    out = t.withColumn("sinistralidade_anterior_pct", prev_ratio).join(
+        star.dim_insurer.select("registro_ans", "nome_fantasia"), "registro_ans")
+    return out.select(
+        "registro_ans", "nome_fantasia", "trimestre_ref", F.col("ano").cast("int"),
+        F.col("trimestre").cast("int"), "sinistralidade_pct", "sinistralidade_anterior_pct",
+        (F.col("sinistralidade_pct") - F.col("sinistralidade_anterior_pct")).cast(MONEY)
+        .alias("variacao_pp"))
+
+
+def lives_by_contract_type(star: Star) -> DataFrame:
+    """Lives per month and the fact's own contract-type text (compared
+    exactly; NULL is a value)."""
+    per = star.accept(star.enrollment.groupBy(
+        F.year("sk_data").alias("ano"), F.month("sk_data").alias("mes"), "tipo_contratacao",
+        "registro_ans").agg(F.sum("qtd_beneficiarios").alias("v")))
+    return per.groupBy(F.col("ano").cast("int").alias("ano"),
+                       F.col("mes").cast("int").alias("mes"), "tipo_contratacao").agg(
+        F.sum("v").cast("long").alias("total_vidas"))

@@ -321,3 +321,17 @@ GROUP BY a.registro_ans, a.trimestre_ref, a.cd_conta_contabil, a.gmin, a.gmax, a
     "c AS (SELECT registro_ans, trimestre_ref, cd_conta_contabil, sum(vl_saldo_final) AS sf, "
     "min(grupo_conta) AS gmin, max(grupo_conta) AS gmax FROM F "
     "WHERE cd_conta_contabil IS NOT NULL GROUP BY 1, 2, 3)")
+
+LOSS_RATIO_TREND_SQL = _q(f"""
+SELECT c.registro_ans, d.nome_fantasia, c.trimestre_ref, CAST(c.ano AS INTEGER) AS ano,
+  CAST(c.trimestre AS INTEGER) AS trimestre, c.r AS sinistralidade_pct,
+  p.r AS sinistralidade_anterior_pct, CAST(c.r - p.r AS {MONEY}) AS variacao_pp
+FROM (SELECT *, {pct_sql('despesa', 'receita')} AS r, ano * 4 + trimestre AS q FROM qt) c
+LEFT JOIN (SELECT registro_ans, {pct_sql('despesa', 'receita')} AS r, ano * 4 + trimestre AS q
+           FROM qt) p ON p.registro_ans = c.registro_ans AND p.q = c.q - 1
+JOIN dim_insurer d ON d.registro_ans = c.registro_ans""", _QUARTER_TOTALS)
+
+LIVES_BY_CONTRACT_TYPE_SQL = _q("""
+SELECT CAST(year(sk_data) AS INTEGER) AS ano, CAST(month(sk_data) AS INTEGER) AS mes,
+  tipo_contratacao, CAST(sum(qtd_beneficiarios) AS BIGINT) AS total_vidas
+FROM E GROUP BY ALL""")

@@ -62,6 +62,9 @@ CASES = {
     "check_loss_ratio": (jobs.check_loss_ratio, checks_sql.CHECK_LOSS_RATIO_SQL),
     "check_focus_present": (jobs.check_focus_present, checks_sql.CHECK_FOCUS_PRESENT_SQL),
     "build_calendar": (jobs.build_calendar, loads_sql.BUILD_CALENDAR_SQL),
+    "loss_ratio_trend": (jobs.loss_ratio_trend, reports_sql.LOSS_RATIO_TREND_SQL),
+    "lives_by_contract_type": (jobs.lives_by_contract_type,
+                               reports_sql.LIVES_BY_CONTRACT_TYPE_SQL),
 }
 # Jobs that write a warehouse first; slower, so run on the small tables only.
 LOAD_CASES = {
