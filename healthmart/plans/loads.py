@@ -9,6 +9,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from healthmart import FOCUS_INSURER
+from healthmart.operators.checks import quality_report, raise_on_failure
 from healthmart.operators.cleaning import (
     DELIVERY_ORDER,
     INSURER_COLUMNS,
@@ -24,6 +26,7 @@ from healthmart.operators.keys import assign_keys
 from healthmart.operators.upsert import upsert
 from healthmart.functions.text import clean_text, nullify_sentinel, pad_registry_code
 from healthmart.plans.storage import Warehouse
+from healthmart.schemas import WAREHOUSE_TABLES
 from healthmart.sources.calendar import build_calendar, calendar_bounds
 from healthmart.sources.staging import read_staged, stage_sources
 
@@ -184,9 +187,8 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, wh: Warehouse,
     fails.  ``stop_after`` names a step after which the run stops, to
     exercise restarts.  Returns (tabela, linhas) per warehouse table.
     """
-    from healthmart import FOCUS_INSURER
-    from healthmart.operators.checks import quality_report, raise_on_failure
-
+    if stop_after is not None and stop_after not in REFRESH_ORDER:
+        raise ValueError(f"unknown step {stop_after!r}; steps are {REFRESH_ORDER}")
     run_ts = load_time()
 
     def done(step: str) -> None:
@@ -221,12 +223,8 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, wh: Warehouse,
 
 
 def table_row_counts(wh: Warehouse) -> DataFrame:
-    """(tabela, linhas) for the five warehouse tables."""
-    from healthmart.schemas import WAREHOUSE_TABLES
-
-    parts = [wh.table(t).agg(F.count(F.lit(1)).cast("long").alias("linhas"))
-             .select(F.lit(t).alias("tabela"), "linhas") for t in WAREHOUSE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(tabela, linhas) for the five warehouse tables, counted now: the
+    five numbers are kept, not a lazy read of files a later load may
+    replace."""
+    counts = [(t, wh.table(t).count()) for t in WAREHOUSE_TABLES]
+    return wh.spark.createDataFrame(counts, "tabela string, linhas long")
