@@ -167,3 +167,18 @@ def test_rows_without_code_are_set_aside(spark, scratch):
     assert [r["registro_ans"] for r in dim.collect()] == ["000012"]
     aside = spark.read.parquet(f"{scratch}/rejeitados/dim_operadora")
     assert sorted(r["razao_social"] for r in aside.collect()) == ["B", "C"]
+
+
+def test_refresh_writes_then_raises_on_a_failed_check(spark, small, scratch):
+    import pytest
+
+    from healthmart.operators.checks import QualityCheckFailed
+
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(QualityCheckFailed) as err:
+        loads.refresh_warehouse(spark, small, wh, {"dim_operadora": 10**6})
+    assert err.value.check == "contagem_linhas"
+    for table in ("dim_operadora", "fact_beneficiarios", "fact_financeiro"):
+        assert wh.table(table).count() > 0
+    with pytest.raises(ValueError):
+        loads.refresh_warehouse(spark, small, wh, stop_after="no_such_step")
