@@ -25,9 +25,11 @@ from healthmart.schemas import ENROLLMENT_COUNTS, LEDGER_LINES, SourceSpec
 from healthmart.session import path_exists
 
 BATCH = "lote"
-# Row ids are batch id * 2^41 + a per-batch unique id; a micro-batch spans
-# fewer than 256 input partitions (bounded by maxFilesPerTrigger).
+# Row ids are batch id * 2^41 + monotonically_increasing_id(), which puts
+# the partition index above bit 33; coalescing a micro-batch to at most 256
+# partitions before numbering keeps every id below the next batch's range.
 _BATCH_ID_SHIFT = 1 << 41
+_MAX_BATCH_PARTITIONS = 256
 
 
 def landed_schema(spec: SourceSpec) -> T.StructType:
@@ -60,6 +62,7 @@ def write_micro_batch(resolved: DataFrame, batch_id: int, wh: Warehouse, fact: s
     try:
         ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
         accepted = (resolved.where(F.col("motivo").isNull())
+                    .coalesce(_MAX_BATCH_PARTITIONS)
                     .withColumn(id_col, F.lit(batch_id * _BATCH_ID_SHIFT)
                                 + F.monotonically_increasing_id())
                     .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id))
