@@ -37,6 +37,8 @@ ENROLLMENT_FACT_COLUMNS = ("sk_beneficiarios", "sk_data", "sk_operadora", "sk_pr
 LEDGER_FACT_COLUMNS = ("sk_financeiro", "sk_data", "sk_operadora", "registro_ans",
                        "cd_conta_contabil", "descricao_conta", "grupo_conta",
                        "vl_saldo_inicial", "vl_saldo_final", "trimestre_ref", "dt_carga")
+# The two registry deliveries that the delivery jobs merge: the earlier one
+# is the stored dimension, the later one the incoming batch.
 EARLIER_DELIVERY, LATER_DELIVERY = "cadop_2025_06.csv", "cadop_2025_12.csv"
 # Minimum rows per table used by the monthly refresh's checks.
 REFRESH_ROW_MINIMUMS = {"dim_operadora": 10}
