@@ -126,3 +126,11 @@ def test_odd_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", sorted(LOAD_CASES))
 def test_loads_small_tables(spark, small, name):
     _compare(spark, small, *LOAD_CASES[name])
+
+
+@pytest.mark.parametrize("name", ["refresh_warehouse", "check_constraints"])
+def test_loads_odd_tables(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    _compare(spark, odd, *LOAD_CASES[name])
