@@ -182,3 +182,33 @@ def test_refresh_writes_then_raises_on_a_failed_check(spark, small, scratch):
         assert wh.table(table).count() > 0
     with pytest.raises(ValueError):
         loads.refresh_warehouse(spark, small, wh, stop_after="no_such_step")
+
+
+def test_staging_keeps_positions_and_checks_columns_first(spark, small, scratch):
+    import os
+    import shutil
+
+    import pytest
+
+    from healthmart.session import path_exists
+    from healthmart.sources.raw import MissingColumnsError
+    from healthmart.sources.staging import read_staged, stage_sources
+
+    counts = {r["fonte"]: r["linhas"] for r in
+              stage_sources(spark, small, os.path.join(scratch, "staging")).collect()}
+    staged = read_staged(spark, os.path.join(scratch, "staging"), "enrollment_counts")
+    assert staged.count() == counts["enrollment_counts"]
+    positions = staged.agg(F.min("posicao_origem"), F.max("posicao_origem"),
+                           F.countDistinct("posicao_origem")).first()
+    assert tuple(positions) == (0, counts["enrollment_counts"] - 1, counts["enrollment_counts"])
+
+    # A copy of the sources whose ledger lacks a required column.
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    for name in ("insurer_registry", "plan_catalog", "enrollment_counts"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), broken)
+    spark.read.parquet(os.path.join(small, "ledger_lines.parquet")).drop("descricao") \
+        .write.parquet(os.path.join(broken, "ledger_lines.parquet"))
+    with pytest.raises(MissingColumnsError):
+        stage_sources(spark, broken, os.path.join(scratch, "staging2"))
+    assert not path_exists(spark, os.path.join(scratch, "staging2"))
