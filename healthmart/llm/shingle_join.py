@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthmart.llm.components import connected_components
-from healthmart.session import checkpointed
+from healthmart.llm.storage import stored
 
 WORDS = 4
 MIN_PERCENT = 85
@@ -35,6 +35,7 @@ BLOCKS = 64
 CELL_ROWS = 1000
 ROWS_PER_TASK = 50_000
 CHUNK_SHINGLES = 1_000_000
+FILTER_BITS = 1 << 24
 
 
 def shingles(text: str) -> np.ndarray:
@@ -79,7 +80,7 @@ def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "n": [len(s) for s in found],
             "node": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
-            "profile": [np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS).astype("<u4").tobytes() for s in found]})
+            "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 65535).astype("<u2").tobytes() for s in found]})
 
 
 def frequencies(texts: DataFrame) -> np.ndarray:
@@ -134,7 +135,7 @@ def across_groups(percent: int):
         cell = cell.sort_values(["region", "i", "j", "node"], ignore_index=True)
         key = cell.groupby(["region", "i", "j"], sort=False).ngroup().to_numpy()
         node, group, n, own = (cell[c].to_numpy() for c in ("node", "component", "n", "own"))
-        profile = np.frombuffer(b"".join(cell["profile"]), "<u4").reshape(len(cell), BLOCKS)
+        profile = np.frombuffer(b"".join(cell["profile"]), "<u2").reshape(len(cell), BLOCKS)
         across = (cell["i"] != cell["j"]).to_numpy()
         found, at = [], np.arange(len(cell))
         for step in range(1, len(cell)):
@@ -153,8 +154,45 @@ def across_groups(percent: int):
     return pairs
 
 
-def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that their distances to common pivots allow."""
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            p, q = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(-1, BLOCKS) for c in "pq")
+            yield batch.loc[may_be_close(batch["n"].to_numpy(), batch["m"].to_numpy(), p, q, percent), ["a", "b"]]
+
+    first = nodes.select(F.col("node").alias("a"), "n", F.col("profile").alias("p"))
+    second = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("profile").alias("q"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "n", "m", "p", "q").mapInPandas(check, "a long, b long")
+
+
+def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingle sets, as bytes, of ``wanted`` documents (node, doc_id).
+
+    A bitmap of fixed size, hashed from their ids, spares most other texts the
+    way through the cluster; a join then leaves out the rest.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = wanted.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 32, "u4")
+    bitmap[words["word"]] = words["bits"]
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["bit"].to_numpy()
+            batch = batch[(bitmap[at // 32] >> (at % 32).astype("u4") & 1).astype(bool)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(t or "").tobytes() for t in batch["text"]]})
+
+    found = texts.select("doc_id", "text", bit.alias("bit")).mapInPandas(find, "doc_id long, items binary")
+    return found.join(wanted, "doc_id").select("node", "items")
+
+
+def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are close, measured exactly."""
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = stored(sets_of(stored(ends.join(nodes.select("node", "doc_id"), "node")), texts))
+
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             close = []
@@ -180,48 +218,44 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    rows = checkpointed(texts.mapInPandas(profiles, "doc_id long, n long, node long, profile binary"))
-    nodes = checkpointed(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
+    rows = stored(texts.mapInPandas(profiles, "doc_id long, n long, node long, profile binary"))
+    nodes = stored(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")))
     often = frequencies(known.select("text"))
-    entered = checkpointed(known.select("text").mapInPandas(entering(often, percent), "region long, node long"))
-    shared = entered.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high")
-    members = checkpointed(entered.join(shared.select("region", "size"), "region").distinct())
-
-    wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    sets = checkpointed(known.join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text").mapInPandas(items, "node long, items binary"))
-    central = members.groupBy("node").agg(F.sum("size").alias("central"))
-    pivots = members.join(central, "node").groupBy("region").agg(F.max_by("node", F.struct("central", "node")).alias("pivot"))
-    stars = members.join(pivots, "region").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    near_pivot = checkpointed(close_pairs(stars, sets, percent))
+    # Making the regions twice costs less than keeping those of a single document.
+    entered = known.select("text").mapInPandas(entering(often, percent), "region long, node long")
+    shared = entered.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = stored(entered.join(shared.select("region"), "region"))
+
+    central = members.groupBy("node").agg(F.count("*").alias("central"))
+    pivots = members.join(central, "node").groupBy("region").agg(
+        F.max_by("node", F.struct("central", "node")).alias("pivot"), F.count("*").alias("size"))
+    around = stored(members.join(pivots, "region"))
+    stars = around.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    near_pivot = stored(close_pairs(stored(plausible_pairs(stars, nodes, percent)), nodes, known, percent))
 
     groups = connected_components(near_pivot)
-    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # A region of two is settled by comparing one with the other.
+    grouped = around.where("size > 2").select("region", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = (grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("m"))
                  .where("low < high").select("region", F.ceil(F.col("m") / CELL_ROWS).cast("int").alias("parts")))
-    left = checkpointed(grouped.join(unsettled, "region").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    left = stored(grouped.join(unsettled, "region").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
                         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                         .select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component"))
     tasks = max(1, -(-left.count() // ROWS_PER_TASK))
     compared = (left.join(nodes.select("node", "n", "profile"), "node")
                 .groupBy(F.pmod(F.xxhash64("region", "i", "j"), F.lit(tasks))).applyInPandas(across_groups(percent), "a long, b long").distinct())
-    links = near_pivot.union(close_pairs(compared, sets, percent))
+    links = near_pivot.union(close_pairs(stored(compared), nodes, known, percent))
 
     components = connected_components(links)
     placed = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = checkpointed(placed.join(smallest, "component").select("node", "component_id"))
+    classes = stored(placed.join(smallest, "component").select("node", "component_id"))
     usable = F.expr("n > 0 AND doc_id IS NOT NULL")
     return (rows.select("doc_id", "n", "node").join(classes.withColumnRenamed("node", "at"), (F.col("node") == F.col("at")) & usable, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The shingle set of each text as bytes."""
-    for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "items": [shingles(t or "").tobytes() for t in batch["text"]]})
-
-
 def one_of_each_group(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the
     smallest id.  Rows without an id or without words stay."""
