@@ -31,7 +31,7 @@ from healthmart.llm.storage import stored
 WORDS = 4
 MIN_PERCENT = 85
 COUNTERS = 1 << 18
-BLOCKS = 64
+BLOCKS = 256
 CELL_ROWS = 1000
 ROWS_PER_TASK = 50_000
 CHUNK_SHINGLES = 1_000_000
@@ -80,7 +80,7 @@ def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "n": [len(s) for s in found],
             "node": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
-            "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 65535).astype("<u2").tobytes() for s in found]})
+            "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 255).astype("u1").tobytes() for s in found]})
 
 
 def frequencies(texts: DataFrame) -> np.ndarray:
@@ -135,7 +135,7 @@ def across_groups(percent: int):
         cell = cell.sort_values(["region", "i", "j", "node"], ignore_index=True)
         key = cell.groupby(["region", "i", "j"], sort=False).ngroup().to_numpy()
         node, group, n, own = (cell[c].to_numpy() for c in ("node", "component", "n", "own"))
-        profile = np.frombuffer(b"".join(cell["profile"]), "<u2").reshape(len(cell), BLOCKS)
+        profile = np.frombuffer(b"".join(cell["profile"]), "u1").reshape(len(cell), BLOCKS)
         across = (cell["i"] != cell["j"]).to_numpy()
         found, at = [], np.arange(len(cell))
         for step in range(1, len(cell)):
@@ -158,7 +158,7 @@ def plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     """Those of ``pairs`` (a, b) that their distances to common pivots allow."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            p, q = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(-1, BLOCKS) for c in "pq")
+            p, q = (np.frombuffer(b"".join(batch[c]), "u1").reshape(-1, BLOCKS) for c in "pq")
             yield batch.loc[may_be_close(batch["n"].to_numpy(), batch["m"].to_numpy(), p, q, percent), ["a", "b"]]
 
     first = nodes.select(F.col("node").alias("a"), "n", F.col("profile").alias("p"))
