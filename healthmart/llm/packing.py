@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 END_ID = 1
 GROUP_TOKENS = 8_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, "
           "sequence_id long, offset long, padded_length long")
@@ -48,7 +48,7 @@ class WordIds(dict):
             if len(self) > CACHED_WORDS:
                 self.clear()
                 new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 self[chunk] = np.asarray(found.ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, chunks))
 
