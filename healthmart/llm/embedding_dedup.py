@@ -29,10 +29,15 @@ CELL_ROWS = 2048
 CLOSE = 1e-9
 
 
-def k_means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
-    """Centres of ``x``; fewer where there are fewer distinct rows."""
-    centres = np.unique(x, axis=0)
-    centres = centres[np.random.default_rng(7).permutation(len(centres))[:k]]
+def k_means(x: np.ndarray, k: int, rounds: int = 8, apart: float = 0.0) -> np.ndarray:
+    """Centres of ``x``, starting from rows more than ``apart`` from each other;
+    fewer than ``k`` where there are fewer such rows."""
+    rows = np.random.default_rng(7).permutation(np.unique(x, axis=0))
+    chosen, far = [], np.full(len(rows), np.inf)
+    while len(chosen) < k and (left := np.nonzero(far > apart**2)[0]).size:
+        chosen.append(rows[left[0]])
+        far = np.minimum(far, ((rows - chosen[-1])**2).sum(1))
+    centres = np.array(chosen)
     for _ in range(rounds):
         near = nearest(x, centres)
         counts = np.bincount(near, minlength=len(centres))
@@ -50,7 +55,8 @@ class Quantiser:
     """Coarse centres and subspace codebooks for vectors of one length."""
 
     def __init__(self, sample: np.ndarray):
-        self.centres = k_means(sample, LISTS)
+        # Centres stay apart, so that a dense group of near copies is in one list.
+        self.centres = k_means(sample, LISTS, apart=2 * np.sqrt(2 - 2 * MIN_COSINE))
         rest = sample - self.centres[nearest(sample, self.centres)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [k_means(rest[:, p], CODES) for p in self.parts]
