@@ -9,9 +9,11 @@ from healthmart.functions.text import col_of, strip_text
 
 # Accepted date forms: ISO 'yyyy-MM-dd', optionally followed by 'T' and a time
 # of day with optional fractional seconds, and Brazilian 'dd/MM/yyyy'.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
-_BR_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_MONTH_KEY = r"^[0-9]{4}-[0-9]{1,2}$"
+# There is no year 0.
+_TIME = r"T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?"
+_ISO_DATE = rf"^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}({_TIME})?$"
+_BR_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$"
+_MONTH_KEY = r"^(?!0000)[0-9]{4}-[0-9]{1,2}$"
 
 
 def parse_date(c: str | Column) -> Column:

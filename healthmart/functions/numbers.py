@@ -48,14 +48,16 @@ def percent_rounded(numerator: str, denominator: str) -> Column:
 
     Halves round away from zero.  NULL when the denominator is 0 or NULL.
     Both arguments are column names of integer or decimal type with the same
-    scale; the arithmetic stays in integers (``div``) so no intermediate
-    rounding happens, unlike ``round(n * 100 / d, 2)`` which rounds twice.
+    scale.  Dividing a multiple of the divisor is exact, so no intermediate
+    rounding happens, unlike ``round(n * 100 / d, 2)`` which rounds twice, and
+    decimals hold ratios that a long integer can't.
     """
     n, d = _q(numerator), _q(denominator)
     an = f"abs(cast({n} as decimal(38,2)))"
     ad = f"abs(cast({d} as decimal(38,2)))"
     sign = f"(case when ({n} < 0) <> ({d} < 0) and {n} <> 0 then -1 else 1 end)"
-    hundredths = f"(({an} * 20000 + {ad}) div ({ad} * 2))"
+    whole, parts = f"({an} * 20000 + {ad})", f"({ad} * 2)"
+    hundredths = f"(({whole} - {whole} % {parts}) / {parts})"
     return F.expr(
         f"case when {d} <> 0 then "
         f"cast(cast({sign} * {hundredths} as decimal(38,0)) * 0.01 as decimal(38,2)) end"

@@ -57,7 +57,7 @@ def normalize_state(c: str | Column) -> Column:
     Values already in that form skip the (costly) Unicode upper-casing.
     """
     c = col_of(c)
-    return F.when(c.rlike("^[A-Z]{2}$"), c).otherwise(
+    return F.when(c.rlike(r"^[A-Z]{2}\z"), c).otherwise(
         F.substring(F.upper(clean_text(c)), 1, 2))
 
 

@@ -377,12 +377,11 @@ def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """The calendar the refresh would build for these sources: default
     bounds, widened to whole years around any fact date outside them."""
+    from healthmart.plans.loads import accepted_dates
     from healthmart.sources.calendar import build_calendar as calendar, calendar_bounds
 
     sources = read_sources(spark, base_dir)
-    dates = (_clean_enrollment_rows(sources["enrollment_counts"]).select("sk_data")
-             .unionByName(_clean_ledger_rows(sources["ledger_lines"]).select("sk_data")))
-    return calendar(spark, *calendar_bounds(dates))
+    return calendar(spark, *calendar_bounds(accepted_dates(sources)))
 
 
 def loss_ratio_trend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def ledger_subtotal_overlap(star: Star) -> DataFrame:
         F.sum("vl_saldo_final").alias("saldo_final"),
         F.min("grupo_conta").alias("_g_min"), F.max("grupo_conta").alias("_g_max"))
     length = F.length("cd_conta_contabil")
-    prefix_lengths = F.when(length > 1, F.sequence(F.lit(1), length - 1)).otherwise(
+    prefix_lengths = F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(
         F.array().cast("array<int>"))
     prefixes = codes.select(*keys, "cd_conta_contabil",
                             F.explode(prefix_lengths).alias("_k")).select(

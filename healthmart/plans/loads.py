@@ -26,7 +26,7 @@ from healthmart.operators.keys import assign_keys
 from healthmart.operators.upsert import upsert
 from healthmart.functions.text import clean_text, nullify_sentinel, pad_registry_code
 from healthmart.plans.storage import Warehouse
-from healthmart.schemas import WAREHOUSE_TABLES
+from healthmart.schemas import FACT_PERIOD, WAREHOUSE_TABLES
 from healthmart.sources.calendar import build_calendar, calendar_bounds
 from healthmart.sources.staging import read_staged, stage_sources
 
@@ -34,8 +34,9 @@ log = logging.getLogger(__name__)
 
 
 def load_time() -> dt.datetime:
-    """One load timestamp per run, in UTC without time zone."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """One load timestamp per run.  It names its time zone, since Spark takes
+    a time without one as the host's."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def _merge_dimension(wh: Warehouse, table: str, rows: DataFrame, natural_key: list[str],
@@ -131,7 +132,7 @@ def _load_fact(wh: Warehouse, table: str, id_col: str, resolved: DataFrame,
         rejected = (observed.where(F.col("motivo").isNotNull())
                     .drop("received_at", "sk_operadora", "sk_produto")
                     .withColumn("dt_carga", ts))
-        wh.write_rejects(table, rejected)
+        wh.write_rejects(table, rejected, observed.select("src_file", FACT_PERIOD[table]))
     finally:
         observed.unpersist()
     return wh.read_fact(table)
@@ -167,6 +168,18 @@ def load_fact_ledger(wh: Warehouse, ledger: DataFrame,
                       run_ts or load_time())
 
 
+def accepted_dates(sources: dict[str, DataFrame], stored_insurers: DataFrame | None = None) -> DataFrame:
+    """First and last fact date (``sk_data``) of each insurer that the registry
+    or an earlier load knows.  Rows of other insurers are no facts."""
+    known = insurer_rows(sources["insurer_registry"]).select("registro_ans")
+    if stored_insurers is not None:
+        known = known.union(stored_insurers.select("registro_ans"))
+    dates = (clean_enrollment_rows(sources["enrollment_counts"]).select("registro_ans", "sk_data")
+             .unionByName(clean_ledger_rows(sources["ledger_lines"]).select("registro_ans", "sk_data")))
+    spans = dates.groupBy("registro_ans").agg(F.array(F.min("sk_data"), F.max("sk_data")).alias("ends"))
+    return spans.join(known.distinct(), "registro_ans", "left_semi").select(F.explode("ends").alias("sk_data"))
+
+
 class RefreshStopped(RuntimeError):
     """Raised by a refresh asked to stop after a given table."""
 
@@ -200,9 +213,7 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, wh: Warehouse,
     done("staging")
     staged = {n: read_staged(spark, staging, n) for n in
               ("insurer_registry", "plan_catalog", "enrollment_counts", "ledger_lines")}
-    dates = (clean_enrollment_rows(staged["enrollment_counts"]).select("sk_data")
-             .unionByName(clean_ledger_rows(staged["ledger_lines"]).select("sk_data")))
-    load_calendar(wh, *calendar_bounds(dates))
+    load_calendar(wh, *calendar_bounds(accepted_dates(staged, wh.read_dimension("dim_operadora"))))
     done("dim_calendario")
     load_dim_insurer(wh, staged["insurer_registry"], run_ts)
     done("dim_operadora")

@@ -24,7 +24,7 @@ STAGE_SOURCES_SQL = " UNION ALL ".join(
 _CALENDAR_DAYS = """(SELECT CAST(date_diff('day',
     make_date(least(2020, year(min(d))), 1, 1),
     make_date(greatest(2026, year(max(d))), 12, 31)) + 1 AS BIGINT)
-  FROM (SELECT sk_data AS d FROM enr_rows UNION ALL SELECT sk_data FROM led_rows))"""
+  FROM (SELECT sk_data AS d FROM E UNION ALL SELECT sk_data FROM F))"""
 
 _TABLE_COUNTS = (
     f"SELECT 'dim_calendario' AS tabela, {_CALENDAR_DAYS} AS linhas "
@@ -69,7 +69,7 @@ BUILD_CALENDAR_SQL = with_ctes(STAR_CTES + """,
 bounds AS (
   SELECT make_date(least(2020, year(min(d))), 1, 1) AS lo,
          make_date(greatest(2026, year(max(d))), 12, 31) AS hi
-  FROM (SELECT sk_data AS d FROM enr_rows UNION ALL SELECT sk_data FROM led_rows))""", f"""
+  FROM (SELECT sk_data AS d FROM E UNION ALL SELECT sk_data FROM F))""", f"""
 SELECT CAST(d AS DATE) AS sk_data, CAST(year(d) AS SMALLINT) AS ano,
   CAST(CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS SMALLINT) AS semestre,
   CAST(quarter(d) AS SMALLINT) AS trimestre, CAST(month(d) AS SMALLINT) AS mes,

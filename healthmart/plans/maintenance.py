@@ -60,7 +60,7 @@ def incremental_period_refresh(spark: SparkSession, wh: Warehouse, sources: dict
     enr, led = sources["enrollment_counts"], sources["ledger_lines"]
     loads.load_dim_insurer(wh, sources["insurer_registry"])
     loads.load_dim_plan(wh, sources["plan_catalog"])
-    before = F.col("received_at") < F.lit(cutoff)
+    before = F.col("received_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     loads.load_fact_enrollment(wh, enr.where(before))
     loads.load_fact_ledger(wh, led.where(before))
 
@@ -71,10 +71,11 @@ def incremental_period_refresh(spark: SparkSession, wh: Warehouse, sources: dict
         resolve_ledger(clean_ledger_rows(led.where(~before)), dim), "trimestre_ref"))
     enr_month = enr.withColumn("sk_data", parse_month_key("id_cmpt_movel"))
     led_quarter = led.withColumn("trimestre_ref", quarter_label(parse_date("data")))
-    loads.load_fact_enrollment(
-        wh, enr_month.join(late_months, "sk_data", "left_semi").drop("sk_data"))
-    loads.load_fact_ledger(
-        wh, led_quarter.join(late_quarters, "trimestre_ref", "left_semi").drop("trimestre_ref"))
+    # Late rows of other periods are all rejects; they go along to be set aside.
+    loads.load_fact_enrollment(wh, enr_month.join(late_months, "sk_data", "left_semi").union(
+        enr_month.where(~before).join(late_months, "sk_data", "left_anti")).drop("sk_data"))
+    loads.load_fact_ledger(wh, led_quarter.join(late_quarters, "trimestre_ref", "left_semi").union(
+        led_quarter.where(~before).join(late_quarters, "trimestre_ref", "left_anti")).drop("trimestre_ref"))
 
     enr_fact = wh.read_fact("fact_beneficiarios").join(late_months, "sk_data", "left_semi")
     led_fact = wh.read_fact("fact_financeiro").join(late_quarters, "trimestre_ref", "left_semi")

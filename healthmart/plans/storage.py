@@ -115,19 +115,24 @@ class Warehouse:
          .partitionBy(period).parquet(self.path(table)))
 
     # -- rejects ------------------------------------------------------------
-    def rejects_path(self, fact: str) -> str:
-        return f"{self.root}/rejeitados/{fact}"
+    def write_rejects(self, fact: str, df: DataFrame, loaded: DataFrame) -> None:
+        """Store rejected rows (with ``motivo`` and ``src_file``).
 
-    def write_rejects(self, fact: str, df: DataFrame) -> None:
-        """Store rejected rows (with ``motivo`` and ``src_file``) by period,
-        replacing earlier rejects of the same periods."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(schemas.FACT_PERIOD[fact]).parquet(self.rejects_path(fact)))
+        ``loaded`` has the source file and period of every row of the load,
+        accepted ones too.  Earlier rejects of these files and periods are
+        replaced, even by none; all others stay.
+        """
+        earlier = self.read_rejects(fact)
+        if earlier is not None:
+            period = schemas.FACT_PERIOD[fact]
+            done = loaded.select(F.col("src_file").alias("_file"), F.col(period).alias("_period")).distinct()
+            kept = earlier.join(done, F.col("src_file").eqNullSafe(F.col("_file"))
+                                & F.col(period).eqNullSafe(F.col("_period")), "left_anti")
+            df = kept.unionByName(df, allowMissingColumns=True)
+        self.write_dimension(f"rejeitados/{fact}", df)
 
     def read_rejects(self, fact: str) -> DataFrame | None:
-        if not path_exists(self.spark, self.rejects_path(fact)):
-            return None
-        return self.spark.read.parquet(self.rejects_path(fact))
+        return self.read_dimension(f"rejeitados/{fact}")
 
     # -- other tables --------------------------------------------------------
     def table(self, name: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_normalize_headers(spark):
     assert normalize_headers(df).columns == ["razao_social", "data_registro"]
     with pytest.raises(HeaderCollisionError):
         normalize_headers(spark.createDataFrame([(1, 2)], "`A b` int, `a.B` int"))
+
+
+def test_values_at_the_edge_of_what_is_accepted(spark):
+    from healthmart.functions.dates import parse_date, parse_month_key
+    from healthmart.functions.numbers import percent_rounded
+    from healthmart.functions.text import normalize_state
+
+    row = spark.sql("SELECT 'CE\\n' AS uf, '2025-01-01T99:99:99' AS t, '0000-01-01' AS d, '0000-01' AS m, "
+                    "CAST(99999999999999.99 AS DECIMAL(18,2)) AS n, CAST(0.01 AS DECIMAL(18,2)) AS one").select(
+        normalize_state("uf").alias("uf"), parse_date("t").alias("t"), parse_date("d").alias("d"), parse_month_key("m").alias("m"),
+        percent_rounded("n", "one").cast("string").alias("p")).first()
+    assert tuple(row) == ("CE", None, None, None, "999999999999999900.00")

@@ -100,6 +100,36 @@ def test_fact_periods_reload_and_row_balance(spark, small, scratch):
     assert metrics["linhas"] == total and 0 < metrics["taxa_operadora_desconhecida"] < 1
 
 
+def test_rejects_leave_once_their_insurer_is_known(spark, small, scratch):
+    wh = Warehouse(spark, scratch)
+    registry = read_source(spark, small, "insurer_registry")
+    unknown = F.coalesce(F.lpad(F.trim("registro_operadora"), 6, "0") == "000300", F.lit(False))
+    loads.load_dim_insurer(wh, registry.where(~unknown))
+    led = read_source(spark, small, "ledger_lines")
+    before = loads.load_fact_ledger(wh, led).count()
+    assert before + wh.read_rejects("fact_financeiro").count() == led.count()
+    loads.load_dim_insurer(wh, registry)
+    after = loads.load_fact_ledger(wh, led).count()
+    assert after > before
+    assert after + wh.read_rejects("fact_financeiro").count() == led.count()
+    # A load of one file leaves the rejects of the others alone.
+    rejects = wh.read_rejects("fact_financeiro").count()
+    one = led.first()["src_file"]
+    loads.load_fact_ledger(wh, led.where((F.col("src_file") == one) & F.lit(False)))
+    assert wh.read_rejects("fact_financeiro").count() == rejects
+
+
+def test_late_rejects_are_set_aside(spark, small, scratch):
+    from healthmart.plans.maintenance import incremental_period_refresh
+    from healthmart.sources.raw import read_sources
+
+    wh = Warehouse(spark, scratch)
+    sources = read_sources(spark, small)
+    incremental_period_refresh(spark, wh, sources, dt.datetime(2025, 6, 1))
+    for source, fact in (("enrollment_counts", "fact_beneficiarios"), ("ledger_lines", "fact_financeiro")):
+        assert wh.read_fact(fact).count() + wh.read_rejects(fact).count() == sources[source].count()
+
+
 def test_ledger_rows_balance_and_reasons(spark, small, scratch):
     wh = Warehouse(spark, scratch)
     loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
