@@ -222,8 +222,8 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     nodes = stored(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")))
     often = frequencies(known.select("text"))
-    # Making the regions twice costs less than keeping those of a single document.
-    entered = known.select("text").mapInPandas(entering(often, percent), "region long, node long")
+    # Dealt out by region once, for both the search for shared regions and the join with them.
+    entered = known.select("text").mapInPandas(entering(often, percent), "region long, node long").repartition("region")
     shared = entered.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = stored(entered.join(shared.select("region"), "region"))
 
