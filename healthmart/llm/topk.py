@@ -94,12 +94,13 @@ def reaching(k: int):
     ids that can still be among the ``k`` best."""
     def keep(cells: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for q_ids, ids, scores, valid, low, above in scored(cells, ("low", "above")):
-            order = np.argsort(ids, kind="stable")
+            order, found = np.argsort(ids, kind="stable"), []
             for i, row in enumerate(scores):
                 tied = order[(valid[i] & (row == low[i]))[order]][:k - above[i]]
                 at = np.concatenate([np.nonzero(valid[i] & (row > low[i]))[0], tied])
-                if len(at):
-                    yield pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[at], "score": row[at]})
+                found.append((np.full(len(at), q_ids[i]), ids[at], row[at]))
+            query_id, vec_id, score = map(np.concatenate, zip(*found, strict=True))
+            yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     return keep
 
