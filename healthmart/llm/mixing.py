@@ -61,16 +61,18 @@ def _placed(docs: DataFrame, max_repeats: int) -> DataFrame:
     buckets = max(1, -(-docs.count() // BUCKET_DOCS))
     order = F.xxhash64(F.col("doc_id"), F.col("text"))
     sized = (docs.select(*kept).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-             .withColumn("__order", order).withColumn("__bucket", F.pmod(F.shiftright("__order", 20), F.lit(buckets))))
+             .withColumn("__order", order).withColumn("__bucket", F.pmod(F.shiftright("__order", 20), F.lit(buckets)))
+             # Keys without nulls let the join and the running sum share one shuffle of the texts.
+             .withColumn("__name", F.coalesce("source", F.lit(""))).withColumn("__unnamed", F.col("source").isNull()))
     sums = checkpointed(sized.groupBy("source", "__bucket").agg(F.sum("size").alias("__sum")))
     targets = source_targets(sums.groupBy("source").agg(F.sum("__sum").alias("source_size")), max_repeats)
     earlier = Window.partitionBy("source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sums.withColumn("__start", F.coalesce(F.sum("__sum").over(earlier), F.lit(0))).alias("s")
               .join(targets.alias("t"), F.expr("s.source <=> t.source"))
-              .select(F.col("s.source").alias("__source"), F.col("__bucket").alias("__in"), "__start", "source_size",
-                      "weight", "target"))
-    within = Window.partitionBy("source", "__bucket").orderBy("__order", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (sized.join(starts, F.expr("source <=> __source AND __bucket = __in"))
+              .select(F.coalesce("s.source", F.lit("")).alias("__name"), F.col("s.source").isNull().alias("__unnamed"),
+                      "__bucket", "__start", "source_size", "weight", "target"))
+    within = Window.partitionBy("__name", "__unnamed", "__bucket").orderBy("__order", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (sized.join(starts, ["__name", "__unnamed", "__bucket"])
               .withColumn("__start", F.col("__start") + F.coalesce(F.sum("size").over(within), F.lit(0))))
     wanted = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.expr("cast(round(target) as bigint) div source_size")).otherwise(0)
