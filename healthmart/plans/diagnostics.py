@@ -3,7 +3,7 @@ and ledger subtotals that overlap their detail accounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthmart.operators.cleaning import clean_enrollment_rows, clean_ledger_rows
@@ -16,10 +16,9 @@ def _unmatched(clean: DataFrame, codes: DataFrame, source: str, lives: bool) ->
     per_code = clean.groupBy("registro_ans").agg(
         F.count(F.lit(1)).alias("linhas"),
         (F.sum("qtd_beneficiarios") if lives else F.lit(None)).cast("long").alias("vidas"))
-    # One row per distinct code: the source's total is a small window.
-    total = F.sum("linhas").over(Window.partitionBy())
-    with_total = per_code.withColumn("_total", total)
-    missing = with_total.join(codes, "registro_ans", "left_anti")
+    # The total is a single row, so it is safe to send to every task.
+    total = per_code.agg(F.sum("linhas").alias("_total"))
+    missing = per_code.join(codes, "registro_ans", "left_anti").crossJoin(F.broadcast(total))
     return missing.select(F.lit(source).alias("fonte"), "registro_ans",
                           F.col("linhas").cast("long"), "vidas",
                           (F.col("linhas") / F.col("_total")).cast("double").alias("taxa"))
