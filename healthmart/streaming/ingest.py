@@ -31,6 +31,9 @@ BATCH = "lote"
 _BATCH_ID_SHIFT = 1 << 41
 _MAX_BATCH_PARTITIONS = 256
 
+# Input of one micro-batch, so that a backlog is worked off in few large ones.
+BATCH_BYTES = 64 * 2**30
+
 
 def landed_schema(spec: SourceSpec) -> T.StructType:
     """Schema of landed files: source file, landing time, business text."""
@@ -40,10 +43,14 @@ def landed_schema(spec: SourceSpec) -> T.StructType:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, spec: SourceSpec,
-                 files_per_batch: int = 4) -> DataFrame:
-    """A stream over the Parquet files landed in ``landing_dir``, oldest first."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files landed in ``landing_dir``, oldest first.
+
+    A micro-batch takes files up to ``BATCH_BYTES`` together, or
+    ``files_per_batch`` of them if that is given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (spark.readStream.schema(landed_schema(spec))
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+            .option(*limit).option("latestFirst", "false")
             .parquet(landing_dir))
 
 
@@ -89,7 +96,7 @@ def _ingest(stream: DataFrame, wh: Warehouse, fact: str, id_col: str, prepare,
 
 
 def ingest_enrollment(spark: SparkSession, landing_dir: str, wh: Warehouse,
-                      checkpoint_dir: str, files_per_batch: int = 4):
+                      checkpoint_dir: str, files_per_batch: int | None = None):
     """Ingest every enrolment file landed so far, then stop."""
     dim_insurer = wh.read_dimension("dim_operadora")
     dim_plan = wh.read_dimension("dim_produto")
@@ -104,7 +111,7 @@ def ingest_enrollment(spark: SparkSession, landing_dir: str, wh: Warehouse,
 
 
 def ingest_ledger(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
-                  files_per_batch: int = 4):
+                  files_per_batch: int | None = None):
     """Ingest every ledger file landed so far, then stop."""
     dim_insurer = wh.read_dimension("dim_operadora")
 
@@ -124,7 +131,7 @@ def streamed_fact(spark: SparkSession, wh: Warehouse, fact: str) -> DataFrame |
 
 
 def monthly_lives_stream(spark: SparkSession, landing_dir: str, dim_insurer: DataFrame,
-                         output_dir: str, checkpoint_dir: str, files_per_batch: int = 4):
+                         output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None):
     """Keep lives and rows per month and member state up to date as
     enrolment files land.
 
