@@ -1,11 +1,11 @@
 """Licence notices in documents.
 
 Fixed phrases are located word by word.  Longer notices are found as an exact
-set-similarity join of text blocks with notice templates: a block matches when
+set-similarity join of runs of words with notice templates: a run matches when
 it contains at least ``MIN_CONTAINED`` of a template's words.  Words are put in
-order of their frequency in the corpus, rarest first, so only blocks that share
-one of a template's few rarest words, at a position that still leaves room for
-enough others, are compared with it.  Everything is Spark expressions within a
+order of their frequency in the corpus, rarest first, so only blocks of text
+that share one of a template's few rarest words, at a position that still leaves
+room for enough others, are compared with it.  Everything is Spark expressions within a
 row: nothing is shuffled but word counts.
 """
 
@@ -65,15 +65,16 @@ def all_of(conditions: list[Column]) -> Column:
 
 
 def blocks_of(text: Column, size: int) -> Column:
-    """The words of each line; of a longer line, of overlapping windows of
-    ``2 * size`` words, so that every run of ``size`` words lies in one."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
-    return F.flatten(F.transform(lines, lambda w: F.when(F.size(w) <= 2 * size, F.array(w)).otherwise(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1)), F.lit(size)), lambda i: F.slice(w, i, 2 * size)))))
+    """Overlapping windows of ``3 * size`` words over the whole text, since
+    notices are wrapped over lines: every run of ``2 * size`` words lies in one."""
+    whole = F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    return F.flatten(F.transform(whole, lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - 2 * size + 1, F.lit(1)), F.lit(size)), lambda i: F.slice(w, i, 3 * size))))
 
 
-def containment(blocks: Column, templates: list[tuple[str, str]], order: list[str], least: float) -> Column:
-    """``(label, contained)`` of each template that some block holds enough of."""
+def containment(blocks: Column, size: int, templates: list[tuple[str, str]], order: list[str], least: float) -> Column:
+    """``(label, contained)`` of each template that some run of ``2 * size``
+    words within a block holds enough of."""
     rank = {w: i for i, w in enumerate(order)}
     sets = [(label, sorted(set(text.split()), key=rank.get)) for label, text in templates]
     postings: dict[str, list[Column]] = {}
@@ -84,16 +85,21 @@ def containment(blocks: Column, templates: list[tuple[str, str]], order: list[st
     index = F.create_map(*[x for word, found in postings.items() for x in (F.lit(word), F.array(*found))])
     table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(words).alias("words")) for label, words in sets])
 
-    def matches(block: Column) -> Column:
-        known = F.array_intersect(F.lit(order), block)
-        near = F.flatten(F.filter(F.transform(known, lambda word, at: F.filter(
-            F.try_element_at(index, word), lambda p: F.least(p.left, F.size(known) - at) >= p.need)), lambda x: x.isNotNull()))
+    def held(block: Column, words: Column) -> Column:
+        """The most of ``words`` that one run of the block has."""
+        runs = F.sequence(F.lit(1), F.greatest(F.size(block) - 2 * size + 1, F.lit(1)))
+        return F.array_max(F.transform(runs, lambda i: F.size(F.array_intersect(words, F.slice(block, i, 2 * size)))))
+
+    def matches(b: Column) -> Column:
+        near = F.flatten(F.filter(F.transform(b.known, lambda word, at: F.filter(
+            F.try_element_at(index, word), lambda p: F.least(p.left, F.size(b.known) - at) >= p.need)), lambda x: x.isNotNull()))
         shares = F.transform(F.array_distinct(near), lambda p: F.struct(
             F.get(table, p.n).label.alias("label"),
-            (F.size(F.array_intersect(F.get(table, p.n).words, known)) / F.size(F.get(table, p.n).words)).alias("contained")))
+            (held(b.words, F.get(table, p.n).words) / F.size(F.get(table, p.n).words)).alias("contained")))
         return F.filter(shares, lambda s: s.contained >= least)
 
-    return F.flatten(F.transform(blocks, matches))
+    known = F.transform(blocks, lambda w: F.struct(w.alias("words"), F.array_intersect(F.lit(order), w).alias("known")))
+    return F.flatten(F.transform(known, matches))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
@@ -125,7 +131,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
              .withColumn("starts", F.coalesce(F.flatten(F.transform("places", lambda p: p.starts)), none))
              .withColumn("base", F.coalesce(F.transform("places", lambda p: p.label), F.lit([]).cast("array<string>")))
              .withColumn("notices", F.when(F.arrays_overlap("parts", F.lit(sorted(rare))),
-                                           containment(blocks_of(lowered, longest), templates, order, min_contained))))
+                                           containment(blocks_of(lowered, longest), longest, templates, order, min_contained))))
     # Text that starts or ends with a separator has an empty part there.
     empty = (F.get("parts", F.lit(0)) == "").cast("int") + ((F.size("parts") > 1) & (F.element_at("parts", -1) == "")).cast("int")
     listed = F.transform("notices", lambda n: n.label)

@@ -126,6 +126,17 @@ def test_licence_phrases_and_notices(spark):
     assert got[1][1:5] == (7, 3, 0, 5)
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    texts = [mit, bsd, *("\n".join(["some other line"] * n + [mit, "more", bsd]) for n in range(5, 30, 4)), mit.splitlines()[0]]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mit", "bsd", *["bsd,mit"] * 7, ""]
+
+
 def test_personal_data_adds_what_patterns_miss():
     # Invented data, for the test.
     text = "Ä a@b.co, 300.1.1.1 10.0.0.1 +1 (212) 555-0188; call (415) 555-0132 or 4111 1111 1111 1111"
