@@ -33,12 +33,20 @@ PREFIXES = (3, 4, 5, 6, 7)
 DENSE_WORDS = 40
 VOTE_FROM = 0.2
 CACHED_WORDS = 300_000
+CACHED_SIZE = 200
 LETTERS = re.compile(r"[^\W\d_]+")
+# What is longer is text without blanks, and counts as one word for every ``WORD_LENGTH`` characters.
+LONGEST_WORD = 50
+WORD_LENGTH = 6
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without blanks.
+UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
 
 
 class Terms(dict):
     """Terms of each word: the word itself and its beginnings, or those among
-    them that are in ``index`` once there is one."""
+    them that are in ``index`` once there is one.  In letters without blanks
+    between words, a term may begin anywhere.  Words are read whole; those that
+    are long or have many terms are not cached, which bounds memory."""
 
     def __init__(self, index: dict[str, int] | None = None):
         super().__init__()
@@ -46,10 +54,13 @@ class Terms(dict):
 
     def __missing__(self, word: str) -> tuple:
         found = []
-        for part in LETTERS.findall(word[:200]):
-            found += [f"{part}$", *(part[:n] for n in PREFIXES if len(part) >= n)]
-        terms = tuple(found if self.index is None else {self.index[t] for t in found if t in self.index})
-        if len(self) < CACHED_WORDS:
+        for part in LETTERS.findall(word):
+            if len(part) > LONGEST_WORD or UNSPACED.search(part):
+                found += [part[i:i + n] for n in (2, *PREFIXES) for i in range(len(part) - n + 1)]
+            else:
+                found += [f"{part}$", *(part[:n] for n in PREFIXES if len(part) >= n)]
+        terms = tuple(found if self.index is None else [self.index[t] for t in found if t in self.index])
+        if len(self) < CACHED_WORDS and len(word) + len(terms) <= CACHED_SIZE:
             self[word] = terms
         return terms
 
@@ -62,7 +73,8 @@ class Terms(dict):
         for word, n in words.items():
             for term in self[word]:
                 found[term] = found.get(term, 0) + n
-        size = (words.total() + 10) / DENSE_WORDS
+        total = sum(n if len(word) <= LONGEST_WORD else n * (len(word) // WORD_LENGTH) for word, n in words.items())
+        size = (total + 10) / DENSE_WORDS
         return {t: min(1.0, n / size) for t, n in found.items()}
 
 

@@ -148,6 +148,17 @@ def test_personal_data_adds_what_patterns_miss():
     assert spans[1] == []
 
 
+def test_text_without_blanks_is_scored_whole(spark):
+    # Made-up texts for the test, insulting only after their 200th character.
+    plain = [f"{a}{b}word" for a in "bcdfg" for b in "aeiou"]
+    rows = [(i, " ".join([*random.Random(i).choices(plain, k=60), *["zorg"] * 3 * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    joined = [(i, text.replace(" ", ","), toxic) for i, text, toxic in rows[:20]]
+    scored = toxicity.score_toxicity(spark.createDataFrame(joined, table.schema), table).toPandas()
+    assert scored["predicted"].tolist() == scored["toxic"].tolist()
+    assert "笨蛋" in toxicity.Terms().of("天地玄黄" * 100 + "笨蛋" + "宇宙洪荒" * 100)
+
+
 def test_toxicity_learns_unknown_insults(spark):
     random.seed(5)
     plain = [f"w{i}" for i in range(300)]
