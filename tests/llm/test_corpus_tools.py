@@ -148,6 +148,14 @@ def test_personal_data_adds_what_patterns_miss():
     assert spans[1] == []
 
 
+def test_phone_numbers_with_long_separators():
+    # Invented data, for the test.
+    phone = "+44 20" + " ." * 700 + " 7946 0018"
+    end = 4 + len(phone)
+    assert personal_data.plain_spans(f"tel {phone}, 4111 1111 1111 1111") == [(2, end + 2, end + 21), (3, 4, end)]
+    assert personal_data.plain_spans("+" + "1 " * 900) == []
+
+
 def test_text_without_blanks_is_scored_whole(spark):
     # Made-up texts for the test, insulting only after their 200th character.
     plain = [f"{a}{b}word" for a in "bcdfg" for b in "aeiou"]
