@@ -27,8 +27,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return one_of_each_group(docs)
+    """One document of each group of similar ones, which share at least 80 % of
+    their runs of five words."""
+    return one_of_each_group(docs, percent=80, length=5)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

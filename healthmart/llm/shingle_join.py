@@ -38,18 +38,18 @@ CHUNK_SHINGLES = 1_000_000
 FILTER_BITS = 1 << 24
 
 
-def shingles(text: str) -> np.ndarray:
+def shingles(text: str, length: int = WORDS) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes.  Words are what
-    ASCII white space separates, with A-Z in lower case; fewer than ``WORDS``
+    ASCII white space separates, with A-Z in lower case; fewer than ``length``
     words make one shingle together."""
     words = text.encode().lower().split()
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
-    if 0 < len(h) < WORDS:
+    if 0 < len(h) < length:
         h = np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=len(words))], "u8")
     elif len(h):
-        rows, h = len(h) - WORDS + 1, h * np.uint64(0x9E3779B97F4A7C15)
+        rows, h = len(h) - length + 1, h * np.uint64(0x9E3779B97F4A7C15)
         mixed = h[:rows]
-        for i in range(1, WORDS):
+        for i in range(1, length):
             mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + h[i:i + rows]
         h = np.unique((mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB))
     return h
@@ -60,34 +60,37 @@ def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
-def distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+def distinct_sets(batches: Iterator[pd.DataFrame], length: int) -> Iterator[np.ndarray]:
     """The shingle sets of a task's texts, each once, with its node number."""
     seen = set()
     for batch in batches:
         for text in batch["text"]:
-            found = shingles(text or "")
+            found = shingles(text or "", length)
             node = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
             if len(found) and node not in seen:
                 seen.add(node)
                 yield node, found
 
 
-def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def profiles(length: int):
     """Per document its set's size, a number that equal sets share, and how many
     shingles lie in each block of the universe: distances to common pivots."""
-    for batch in batches:
-        found = [shingles(t or "") for t in batch["text"]]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "n": [len(s) for s in found],
-            "node": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
-            "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 255).astype("u1").tobytes() for s in found]})
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(t or "", length) for t in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "n": [len(s) for s in found],
+                "node": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
+                "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 255).astype("u1").tobytes() for s in found]})
+
+    return measure
 
 
-def frequencies(texts: DataFrame) -> np.ndarray:
+def frequencies(texts: DataFrame, length: int) -> np.ndarray:
     """Occurrences of shingles over the corpus, in ``COUNTERS`` hashed counters."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, waiting, size = np.zeros(COUNTERS, "i8"), [], 0
-        for _, found in distinct_sets(batches):
+        for _, found in distinct_sets(batches, length):
             waiting.append(found >> np.uint64(46))
             size += len(found)
             if size >= CHUNK_SHINGLES:
@@ -104,12 +107,12 @@ def frequencies(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def entering(often: np.ndarray, percent: int):
+def entering(often: np.ndarray, percent: int, length: int):
     """The regions that each document enters: those of its rarest shingles, as
     many as a close document could lack, and one more."""
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         regions, nodes, size = [], [], 0
-        for node, found in distinct_sets(batches):
+        for node, found in distinct_sets(batches, length):
             first = np.lexsort((found, often[found >> np.uint64(46)]))[:len(found) - least_shared(len(found), percent) + 1]
             regions.append(found[first])
             nodes.append(np.full(len(first), node, "i8"))
@@ -166,7 +169,7 @@ def plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return pairs.join(first, "a").join(second, "b").select("a", "b", "n", "m", "p", "q").mapInPandas(check, "a long, b long")
 
 
-def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+def sets_of(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The shingle sets, as bytes, of ``wanted`` documents (node, doc_id).
 
     A bitmap of fixed size, hashed from their ids, spares most other texts the
@@ -182,16 +185,16 @@ def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch["bit"].to_numpy()
             batch = batch[(bitmap[at // 32] >> (at % 32).astype("u4") & 1).astype(bool)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(t or "").tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(t or "", length).tobytes() for t in batch["text"]]})
 
     found = texts.select("doc_id", "text", bit.alias("bit")).mapInPandas(find, "doc_id long, items binary")
     return found.join(wanted, "doc_id").select("node", "items")
 
 
-def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are close, measured exactly."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = stored(sets_of(stored(ends.join(nodes.select("node", "doc_id"), "node")), texts))
+    sets = stored(sets_of(stored(ends.join(nodes.select("node", "doc_id"), "node")), texts, length))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -207,23 +210,23 @@ def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: i
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(measure, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, length: int = WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     Documents link when they share at least ``percent`` of all distinct
-    shingles that either has; ``component_id`` is the smallest id that links
+    shingles, of ``length`` words, that either has; ``component_id`` is the smallest id that links
     lead to.  No pair is missed.  Documents with equal sets are one node of the
     graph.  Null, empty and blank texts have no shingles and link with nothing;
     nor do rows with a null id, whose component is null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    rows = stored(texts.mapInPandas(profiles, "doc_id long, n long, node long, profile binary"))
+    rows = stored(texts.mapInPandas(profiles(length), "doc_id long, n long, node long, profile binary"))
     nodes = stored(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")))
-    often = frequencies(known.select("text"))
+    often = frequencies(known.select("text"), length)
     # Dealt out by region once, for both the search for shared regions and the join with them.
-    entered = known.select("text").mapInPandas(entering(often, percent), "region long, node long").repartition("region")
+    entered = known.select("text").mapInPandas(entering(often, percent, length), "region long, node long").repartition("region")
     shared = entered.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = stored(entered.join(shared.select("region"), "region"))
 
@@ -232,7 +235,7 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         F.max_by("node", F.struct("central", "node")).alias("pivot"), F.count("*").alias("size"))
     around = stored(members.join(pivots, "region"))
     stars = around.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    near_pivot = stored(close_pairs(stored(plausible_pairs(stars, nodes, percent)), nodes, known, percent))
+    near_pivot = stored(close_pairs(stored(plausible_pairs(stars, nodes, percent)), nodes, known, percent, length))
 
     groups = connected_components(near_pivot)
     # A region of two is settled by comparing one with the other.
@@ -245,7 +248,7 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     tasks = max(1, -(-left.count() // ROWS_PER_TASK))
     compared = (left.join(nodes.select("node", "n", "profile"), "node")
                 .groupBy(F.pmod(F.xxhash64("region", "i", "j"), F.lit(tasks))).applyInPandas(across_groups(percent), "a long, b long").distinct())
-    links = near_pivot.union(close_pairs(stored(compared), nodes, known, percent))
+    links = near_pivot.union(close_pairs(stored(compared), nodes, known, percent, length))
 
     components = connected_components(links)
     placed = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -256,10 +259,10 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def one_of_each_group(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+def one_of_each_group(docs: DataFrame, percent: int = MIN_PERCENT, length: int = WORDS) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the
     smallest id.  Rows without an id or without words stay."""
-    gone = similar_documents(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("__gone"))
+    gone = similar_documents(docs, percent, length).where("doc_id <> component_id").select(F.col("doc_id").alias("__gone"))
     return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
 
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from healthmart.llm import (
     embedding_dedup,
     licenses,
@@ -119,6 +120,13 @@ def test_similar_documents(docs):
     assert shingle_join.one_of_each_group(docs.where("doc_id <> 7")).where("doc_id = 8").count() == 0
 
 
+def test_corpus_keeps_no_copy_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(122)]
+    table = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[60:]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, table, "").orderBy("doc_id").collect()] == [1, 3]
+    assert [r.component_id for r in shingle_join.similar_documents(table).orderBy("doc_id").collect()] == [1, 2, 3]
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["Released under the MIT License.", "ALL rights-reserved, cc by; cc by", "mit license released", None]
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
