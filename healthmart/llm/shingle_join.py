@@ -66,12 +66,17 @@ def distinct_sets(batches: Iterator[pd.DataFrame], length: int) -> Iterator[np.n
     for batch in batches:
         for text in batch["text"]:
             found = shingles(text or "", length)
-            node = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
+            node = node_of(found)
             if len(found) and node not in seen:
                 seen.add(node)
                 yield node, found
 
 
+def node_of(found: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
+
+
 def profiles(length: int):
     """Per document its set's size, a number that equal sets share, and how many
     shingles lie in each block of the universe: distances to common pivots."""
@@ -80,7 +85,7 @@ def profiles(length: int):
             found = [shingles(t or "", length) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in found],
-                "node": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
+                "node": [node_of(s) for s in found],
                 "profile": [np.minimum(np.bincount(s & np.uint64(BLOCKS - 1), minlength=BLOCKS), 255).astype("u1").tobytes() for s in found]})
 
     return measure
@@ -185,10 +190,13 @@ def sets_of(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             at = batch["bit"].to_numpy()
             batch = batch[(bitmap[at // 32] >> (at % 32).astype("u4") & 1).astype(bool)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(t or "", length).tobytes() for t in batch["text"]]})
+            found = [shingles(t or "", length) for t in batch["text"]]
+            rows = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "node": [node_of(s) for s in found], "items": [s.tobytes() for s in found]})
+            yield rows.drop_duplicates(["doc_id", "node"])
 
-    found = texts.select("doc_id", "text", bit.alias("bit")).mapInPandas(find, "doc_id long, items binary")
-    return found.join(wanted, "doc_id").select("node", "items")
+    # An id may stand for several texts, so the node must be the same too.
+    found = texts.select("doc_id", "text", bit.alias("bit")).mapInPandas(find, "doc_id long, node long, items binary")
+    return found.join(wanted, ["doc_id", "node"]).select("node", "items")
 
 
 def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
@@ -210,15 +218,10 @@ def close_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: i
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(measure, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, length: int = WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
-
-    Documents link when they share at least ``percent`` of all distinct
-    shingles, of ``length`` words, that either has; ``component_id`` is the smallest id that links
-    lead to.  No pair is missed.  Documents with equal sets are one node of the
-    graph.  Null, empty and blank texts have no shingles and link with nothing;
-    nor do rows with a null id, whose component is null.
-    """
+def placed_rows(docs: DataFrame, percent: int, length: int) -> DataFrame:
+    """``doc_id``, size ``n`` and ``node`` of the shingle set of every row, with
+    ``component_id`` and ``kept``, the first node of those with that id in the
+    row's group.  Both are null for rows without an id or without words."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
     rows = stored(texts.mapInPandas(profiles(length), "doc_id long, n long, node long, profile binary"))
@@ -252,18 +255,46 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, length: int =
 
     components = connected_components(links)
     placed = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = stored(placed.join(smallest, "component").select("node", "component_id"))
+    smallest = placed.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    classes = stored(placed.join(smallest, "component").select("node", F.col("first.doc_id").alias("component_id"), F.col("first.node").alias("kept")))
     usable = F.expr("n > 0 AND doc_id IS NOT NULL")
     return (rows.select("doc_id", "n", "node").join(classes.withColumnRenamed("node", "at"), (F.col("node") == F.col("at")) & usable, "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .drop("at"))
+
+
+def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, length: int = WORDS) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    Documents link when they share at least ``percent`` of all distinct
+    shingles, of ``length`` words, that either has; ``component_id`` is the
+    smallest id that links lead to.  No pair is missed.  Documents with equal sets are one node of the
+    graph.  Null, empty and blank texts have no shingles and link with nothing;
+    nor do rows with a null id, whose component is null.
+    """
+    return placed_rows(docs, percent, length).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, percent: int = MIN_PERCENT, length: int = WORDS) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, that with the
-    smallest id.  Rows without an id or without words stay."""
-    gone = similar_documents(docs, percent, length).where("doc_id <> component_id").select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    """``docs`` with one row of each group of similar ones, of those with the
+    smallest id.  Rows without an id or without words stay.  Where several rows
+    have one id, each is judged by its own text."""
+    @F.pandas_udf("long")
+    def node(texts: pd.Series) -> pd.Series:
+        return pd.Series([node_of(shingles(t, length)) for t in texts], dtype="i8")
+
+    rows = stored(placed_rows(docs, percent, length).where("component_id IS NOT NULL")
+                  .select("doc_id", "node", F.expr("doc_id = component_id AND node = kept").alias("stays")))
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("times"), F.bool_or("stays").alias("stays"))
+    # Few ids are repeated, so only their rows are read again for their sets.
+    repeated = stored(rows.where("stays").join(ids.where("times > 1 AND stays").select("doc_id"), "doc_id")
+                      .select(F.col("doc_id").alias("__id"), F.col("node").alias("__node")).distinct())
+    leaving = ids.where("times > 1 OR NOT stays").select(F.col("doc_id").alias("__id"))
+    same_id, text = F.col("doc_id").cast("long") == F.col("__id"), F.col("text").cast("string")
+    has_words = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    single = docs.join(leaving, same_id & has_words, "left_anti")
+    again = docs.where(has_words).join(repeated, same_id).where(node(text) == F.col("__node"))
+    return single.union(again.dropDuplicates(["__id", "__node"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_similar_documents(docs):
     assert shingle_join.one_of_each_group(docs.where("doc_id <> 7")).where("doc_id = 8").count() == 0
 
 
+def test_repeated_rows_of_one_id_are_judged_by_their_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (1, a), (1, a + " more"), (1, b), (2, a), (2, c), (2, c), (2, None), (3, b), (4, None), (4, None), (None, a), (None, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(((r.doc_id or 0, (r.text or "-")[0]) for r in shingle_join.one_of_each_group(table).collect()))
+    assert got == [(0, "a"), (0, "a"), (1, "a"), (1, "b"), (2, "-"), (2, "c"), (4, "-"), (4, "-")]
+
+
 def test_corpus_keeps_no_copy_with_a_fifth_added(spark):
     words = [f"w{i}" for i in range(122)]
     table = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[60:]))], "doc_id long, text string")
