@@ -45,8 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of all documents with their places in training sequences.
+
+    Sequences are numbered in the order of the tasks' documents, and stored
+    files are not read in the order they were written, so documents are first
+    put back in training order."""
+    return pack(docs.orderBy("position", "doc_id"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

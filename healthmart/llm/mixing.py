@@ -109,12 +109,14 @@ def mixed_corpus(docs: DataFrame, max_repeats: int = MAX_REPEATS, ramp: float =
 
     A document comes as often as its taken words make it up, rounded to whole
     copies, so that no text is cut; later copies follow a whole pass of their
-    source later.  Columns are those of ``docs``.
+    source later.  Columns are those of ``docs`` and ``position``, by which the
+    order can be restored after storage, replacing a column of this name.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     plan = _placed(docs, max_repeats).where("taken > 0").withColumn("__copies", copies).where("__copies > 0")
     each = plan.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
-    return each.withColumn("__at", _position(F.col("__copy"), ramp)).orderBy("__at", "doc_id").select(*docs.columns)
+    return (each.withColumn("position", _position(F.col("__copy"), ramp)).orderBy("position", "doc_id")
+            .select(*[c for c in docs.columns if c != "position"], "position"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

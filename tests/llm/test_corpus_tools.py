@@ -61,6 +61,23 @@ def test_packing_keeps_every_token_once(docs):
     assert used.sum().max() <= packing.WINDOW
 
 
+def test_sequences_follow_the_training_order(spark):
+    folder = scratch_folder(spark, "mix")
+    docs = spark.range(400).selectExpr("id AS doc_id", "id / 400 AS position", "repeat(concat('w', id, ' '), 300) AS text")
+    # The later part is the larger file, which is read first.
+    docs.where("doc_id < 100").coalesce(1).write.parquet(folder)
+    docs.where("doc_id >= 100").coalesce(1).write.mode("append").parquet(folder)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(folder), "").toPandas()
+    finally:
+        spark.conf.set(merged, before)
+    groups = packed.groupby(packed["sequence_id"] // 2**32)["doc_id"].agg(["min", "max"]).sort_index()
+    assert len(groups) > 1 and (groups["min"].to_numpy()[1:] > groups["max"].to_numpy()[:-1]).all()
+
+
 def test_best_fit_takes_the_tightest_window():
     bins, offsets = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 10]), 10)
     assert bins.tolist() == [1, 2, 1, 2, 0] and offsets.tolist() == [0, 0, 6, 5, 0]
