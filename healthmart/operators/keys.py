@@ -17,7 +17,7 @@ from healthmart.session import checkpointed
 
 
 def number_in_order(df: DataFrame, order: Sequence[str], out_col: str, start: int = 0,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, out_type: str = "int") -> DataFrame:
     """Add ``out_col`` = start + 1, start + 2, ... following ``order``.
 
     The order must be total (unique) for the numbering to be repeatable.
@@ -41,8 +41,8 @@ def number_in_order(df: DataFrame, order: Sequence[str], out_col: str, start: in
     offsets = sizes.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
     numbered = ranged.join(F.broadcast(offsets), "_part")
     key = F.lit(start) + F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    return numbered.withColumn(out_col, key.cast("int")).drop("_part", "_pos", "_first",
-                                                              "_before")
+    return numbered.withColumn(out_col, key.cast(out_type)).drop("_part", "_pos", "_first",
+                                                                 "_before")
 
 
 def assign_keys(existing: DataFrame | None, batch: DataFrame, natural_key: Sequence[str],
