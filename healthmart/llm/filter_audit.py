@@ -17,7 +17,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from healthmart.llm.storage import stored
@@ -31,7 +31,6 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 SYMBOLS = b"#$%&*|"
 
 ROW = "doc_id: bigint, part: string, content: binary, capitals: boolean, symbols: boolean"
-CELLS = "starts array<bigint>, words array<{}>, counts array<int>"
 
 
 def one_list(values: pa.Array) -> pa.Array:
@@ -39,32 +38,40 @@ def one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def packed(numbers: list[int]) -> pa.Array:
+    """Whole numbers as one compressed value."""
+    return pa.array([pa.compress(np.array(numbers, "<i4").tobytes(), codec="zstd", asbytes=True)], pa.binary())
+
+
+def unpacked(value: pa.Scalar, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(value.as_py(), 4 * n, codec="zstd", asbytes=True), "<i4")
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard of the matrix for every ``SHARD_ROWS`` documents.  Its words are
-    numbered in order of appearance in ``vocabulary``."""
+    numbered in order of appearance in ``vocabulary``; ``shard`` plus that
+    number is different for every word of every shard."""
     shard = TaskContext.get().partitionId() << 33
-    for whole in batches:
-        for at in range(0, whole.num_rows, SHARD_ROWS):
-            batch = whole.slice(at, SHARD_ROWS)
-            vocabulary: dict[bytes, int] = {}
-            starts, words, counts, capitals, symbols = [0], [], [], [], []
-            for text, length in zip(batch["text"].cast(pa.binary()), batch["length"].to_pylist(), strict=True):
-                text = text.as_py()
-                # Bytes are cut at ASCII white space only.
-                found = Counter(text.split())
-                words += [vocabulary.setdefault(w, len(vocabulary)) for w in found]
-                counts += found.values()
-                starts.append(len(words))
-                capitals.append(100 * (len(text) - len(text.translate(None, CAPITALS))) > MAX_CAPITALS_PERCENT * length)
-                symbols.append(len(text.translate(None, SYMBOLS)) < len(text))
-            rows = pa.StructArray.from_arrays(
-                [batch["doc_id"], batch["part"], batch["content"], pa.array(capitals), pa.array(symbols)],
-                ["doc_id", "part", "content", "capitals", "symbols"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shard]), one_list(rows), one_list(pa.array(starts, pa.int64())), one_list(pa.array(words, pa.int32())),
-                 one_list(pa.array(counts, pa.int32())), one_list(pa.array(list(vocabulary), pa.binary()))],
-                ["shard", "rows", "starts", "words", "counts", "vocabulary"])
-            shard += 1
+    for batch in (whole.slice(at, SHARD_ROWS) for whole in batches for at in range(0, whole.num_rows, SHARD_ROWS)):
+        vocabulary: dict[bytes, int] = {}
+        starts, words, counts, capitals, symbols = [0], [], [], [], []
+        for text, length in zip(batch["text"].cast(pa.binary()), batch["length"].to_pylist(), strict=True):
+            text = text.as_py()
+            # Bytes are cut at ASCII white space only.
+            found = Counter(text.split())
+            words += [vocabulary.setdefault(w, len(vocabulary)) for w in found]
+            counts += found.values()
+            starts.append(len(words))
+            capitals.append(100 * (len(text) - len(text.translate(None, CAPITALS))) > MAX_CAPITALS_PERCENT * length)
+            symbols.append(len(text.translate(None, SYMBOLS)) < len(text))
+        rows = pa.StructArray.from_arrays(
+            [batch["doc_id"], batch["part"], batch["content"], pa.array(capitals), pa.array(symbols)],
+            ["doc_id", "part", "content", "capitals", "symbols"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([shard]), one_list(rows), one_list(pa.array(starts, pa.int64())), packed(words), packed(counts),
+             one_list(pa.array(list(vocabulary), pa.binary()))],
+            ["shard", "rows", "starts", "words", "counts", "vocabulary"])
+        shard += len(vocabulary) + 1
 
 
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,34 +79,39 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             own = batch.slice(i, 1)
-            known = own["codes"].flatten()
-            place, number = (np.asarray(known.field(f)) for f in ("place", "number"))
-            common = np.zeros(len(known), "i8")
-            common[place] = number
-            words = common[np.asarray(own["words"].flatten())]
-            yield pa.RecordBatch.from_arrays([own["rows"], own["starts"], one_list(pa.array(words)), own["counts"]],
-                                             ["rows", "starts", "words", "counts"])
+            cells = own["starts"].flatten()[-1].as_py()
+            places = np.asarray(own["places"].flatten())
+            common = np.zeros(len(places), "i8")
+            common[places] = np.asarray(own["numbers"].flatten())
+            yield pa.RecordBatch.from_arrays(
+                [own["rows"], own["starts"], one_list(pa.array(common[unpacked(own["words"][0], cells)])),
+                 one_list(pa.array(unpacked(own["counts"][0], cells)))], ["rows", "starts", "words", "counts"])
+
+
+def term_shards(docs: DataFrame) -> DataFrame:
+    """Shards of the document-term matrix beside the common numbers of their
+    words.  A word's number is that of its first use in any shard."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
+        F.unhex(F.sha2(text, 256)).alias("content"), F.length(text).alias("length"), text.alias("text"))
+    shards = stored(texts.mapInArrow(
+        count_words, f"shard long, rows array<struct<{ROW}>>, starts array<bigint>, words binary, counts binary, vocabulary array<binary>"))
+    first_use = F.min(F.col("shard") + F.col("place")).over(Window.partitionBy("word"))
+    codes = (shards.select("shard", F.posexplode("vocabulary").alias("place", "word")).select("shard", "place", first_use.alias("number"))
+             .groupBy("shard").agg(F.collect_list("place").alias("places"), F.collect_list("number").alias("numbers")))
+    return shards.drop("vocabulary").join(codes, "shard", "left")
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
     """The document-term matrix of ``docs`` in shards of compressed rows.
 
     ``rows`` describes the documents of a shard.  The cells of row i are
-    ``words`` and ``counts`` from ``starts[i]`` up to ``starts[i + 1]``; a word
+    ``words`` and ``counts`` from ``starts[i]`` up to ``starts[i + 1]``.  A word
     has the same number in all shards.  Null texts are empty rows.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"),
-        F.unhex(F.sha2(text, 256)).alias("content"), F.length(text).alias("length"), text.alias("text"))
-    shards = stored(texts.mapInArrow(
-        count_words, f"shard long, rows array<struct<{ROW}>>, {CELLS.format('int')}, vocabulary array<binary>"))
-    used = shards.select("shard", F.posexplode("vocabulary").alias("place", "word"))
-    dictionary = stored(used.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
-    codes = used.join(dictionary, "word").groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("codes"))
-    return (shards.drop("vocabulary").join(codes, "shard", "left")
-            .withColumn("codes", F.coalesce("codes", F.array().cast("array<struct<place:int,number:bigint>>")))
-            .mapInArrow(number_words, f"rows array<struct<{ROW}>>, {CELLS.format('bigint')}"))
+    return term_shards(docs).mapInArrow(
+        number_words, f"rows array<struct<{ROW}>>, starts array<bigint>, words array<bigint>, counts array<int>")
 
 
 def row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +134,8 @@ def failed_filters(docs: DataFrame) -> DataFrame:
 
     Rows without an id repeat nothing, and neither do rows of one id.
     """
-    rows = stored(document_terms(docs).mapInArrow(row_totals, ROW.replace(":", "") + ", n_words long, n_distinct long"))
+    rows = stored(term_shards(docs).mapInArrow(
+        lambda shards: row_totals(number_words(shards)), ROW.replace(":", "") + ", n_words long, n_distinct long"))
     first = rows.groupBy("content").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     flags = [F.col("n_words") < MIN_WORDS, 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
              F.col("capitals"), F.col("symbols"), F.col("doc_id").isNotNull() & F.col("first").isNull()]
