@@ -8,6 +8,8 @@ return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from healthmart import FOCUS_INSURER
 from healthmart.functions.accounts import classify_account
 from healthmart.functions.dates import parse_date, parse_month_key
 from healthmart.functions.numbers import parse_count, parse_money
+from healthmart.functions.text import normalize_state
 from healthmart.operators import checks
 from healthmart.operators.cleaning import (
     INSURER_COLUMNS,
@@ -25,7 +28,7 @@ from healthmart.operators.cleaning import (
 )
 from healthmart.operators.keys import assign_keys
 from healthmart.operators.upsert import insert_if_absent, upsert
-from healthmart.plans import approx, dashboard, diagnostics, loads, reports
+from healthmart.plans import approx, dashboard, diagnostics, loads, pages, reports, reviews
 from healthmart.plans.model import Star
 from healthmart.plans.storage import Warehouse
 from healthmart.session import scratch_folder
@@ -355,16 +358,94 @@ def materialize_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(_refreshed(spark, base_dir))
 
 
-INCREMENTAL_CUTOFF = "2025-10-01 00:00:00"
+INCREMENTAL_CUTOFF = dt.datetime(2025, 10, 1)
 
 
 def incremental_period_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    import datetime as dt
+    """Rows landed before the cutoff are loaded first, then the later ones."""
+    from healthmart.plans.maintenance import incremental_period_refresh as refresh, landed_before
+
+    wh, sources = _loaded_dimensions(spark, base_dir), read_sources(spark, base_dir)
+    loads.load_fact_enrollment(wh, sources["enrollment_counts"].where(landed_before(INCREMENTAL_CUTOFF)))
+    loads.load_fact_ledger(wh, sources["ledger_lines"].where(landed_before(INCREMENTAL_CUTOFF)))
+    return refresh(wh, sources, INCREMENTAL_CUTOFF)
+
+
+def retry_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts loaded while only the later registry delivery was known; the
+    rejected rows are judged again once the whole registry is."""
+    wh, sources = _new_warehouse(spark), read_sources(spark, base_dir)
+    loads.load_dim_insurer(wh, sources["insurer_registry"].where(F.col("src_file") == LATER_DELIVERY))
+    loads.load_dim_plan(wh, sources["plan_catalog"])
+    loads.load_fact_enrollment(wh, sources["enrollment_counts"])
+    loads.load_fact_ledger(wh, sources["ledger_lines"])
+    loads.load_dim_insurer(wh, sources["insurer_registry"])
+    found = [loads.retry_rejects(wh, fact).select(
+        F.lit(fact).alias("fato"), "motivo", (F.col("recuperadas") + F.col("restantes")).alias("rejeitadas"), "recuperadas",
+        "restantes") for fact in ("fact_beneficiarios", "fact_financeiro")]
+    return found[0].unionByName(found[1])
+
+
+def load_state_deliveries(spark: SparkSession, base_dir: str, uf: str | None = "CE") -> DataFrame:
+    """Enrolment loaded one member state at a time, and one state once more."""
+    wh, enrollment = _loaded_dimensions(spark, base_dir), read_source(spark, base_dir, "enrollment_counts")
+    state = normalize_state("sg_uf")
+    states = [r["uf"] for r in enrollment.select(state.alias("uf")).distinct().orderBy("uf").collect()]
+    for one in [*states, uf]:
+        loads.load_state_enrollment(wh, enrollment.where(state.eqNullSafe(F.lit(one))), one)
+    stored = wh.read_fact("fact_beneficiarios").groupBy("sk_data", "uf").agg(
+        F.count(F.lit(1)).alias("linhas"), F.sum("qtd_beneficiarios").cast("long").alias("total_vidas"))
+    rejected = wh.read_rejects("fact_beneficiarios").agg(F.count(F.lit(1)).alias("linhas"))
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
+EARLIER_CATALOG = "planos_2025_06.csv"
+
+
+def fill_missing_plan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolment loaded while only the earlier plan catalogue was known, and
+    given the missing plan keys once the whole one is."""
+    from healthmart.plans.maintenance import fill_plan_keys
+
+    wh, sources = _new_warehouse(spark), read_sources(spark, base_dir)
+    loads.load_dim_insurer(wh, sources["insurer_registry"])
+    loads.load_dim_plan(wh, sources["plan_catalog"].where(F.col("src_file") == EARLIER_CATALOG))
+    before = loads.load_fact_enrollment(wh, sources["enrollment_counts"])
+    loads.load_dim_plan(wh, sources["plan_catalog"])
+    fill_plan_keys(wh)
+    missing = F.count_if(F.col("sk_produto").isNull())
+    after = wh.read_fact("fact_beneficiarios").groupBy("sk_data").agg(
+        F.count(F.lit(1)).alias("linhas"), missing.alias("sem_plano_depois"))
+    return before.groupBy("sk_data").agg(missing.alias("sem_plano_antes")).join(after, "sk_data").select(
+        "sk_data", "linhas", "sem_plano_antes", (F.col("sem_plano_antes") - F.col("sem_plano_depois")).alias("preenchidas"),
+        "sem_plano_depois")
+
+
+def load_keyed_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows that arrive with their keys but without some columns, loaded
+    into an empty fact, which fills in its defaults."""
+    batch = load_fact_ledger(spark, base_dir).select("sk_data", "sk_operadora", "grupo_conta", "vl_saldo_final", "trimestre_ref")
+    wh = _new_warehouse(spark)
+    loads.load_dim_insurer(wh, read_source(spark, base_dir, "insurer_registry"))
+    wh.facts("fact_financeiro").load_keyed(batch, loads.load_time())
+    return wh.read_fact("fact_financeiro").select(*LEDGER_FACT_COLUMNS)
 
-    from healthmart.plans.maintenance import incremental_period_refresh as refresh
 
-    cutoff = dt.datetime.fromisoformat(INCREMENTAL_CUTOFF)
-    return refresh(spark, _new_warehouse(spark), read_sources(spark, base_dir), cutoff)
+def release_checked_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three refreshes, of which the second asks for more rows than there are,
+    with the rows that readers see after each."""
+    from healthmart.plans.maintenance import landed_before
+    from healthmart.plans.releases import refresh_and_release, released
+    from healthmart.schemas import WAREHOUSE_TABLES
+
+    sources = read_sources(spark, base_dir)
+    early = {n: df.where(landed_before(INCREMENTAL_CUTOFF)) if "received_at" in df.columns else df for n, df in sources.items()}
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"), publishes=False)
+    seen = []
+    for run, (tables, minimums) in enumerate(((early, {}), (sources, {"fact_beneficiarios": 10**12}), (sources, {})), 1):
+        done, readers = refresh_and_release(wh, tables, REFRESH_ROW_MINIMUMS | minimums), released(wh)
+        seen += [(run, t, readers.table(t).count() if readers else 0, done) for t in WAREHOUSE_TABLES]
+    return spark.createDataFrame(seen, "execucao int, tabela string, linhas long, publicada boolean")
 
 
 def rerun_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,3 +471,26 @@ def loss_ratio_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lives_by_contract_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.lives_by_contract_type(_star(spark, base_dir))
+
+
+# -- dashboard pages and reviews ---------------------------------------------------------------
+
+def market_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.market_page(_star(spark, base_dir))
+
+
+def financial_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.financial_page(_star(spark, base_dir))
+
+
+def restated_loss_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.restated_loss_ratios(read_source(spark, base_dir, "ledger_lines"), clean_insurer_registry(spark, base_dir),
+                                        INCREMENTAL_CUTOFF)
+
+
+def missing_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.missing_filings(_star(spark, base_dir))
+
+
+def member_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.member_turnover(read_source(spark, base_dir, "enrollment_counts"), clean_insurer_registry(spark, base_dir))

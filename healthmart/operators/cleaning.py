@@ -22,7 +22,10 @@ from healthmart.functions.text import (
     strip_text,
 )
 from healthmart.operators.dedup import keep_last
+from healthmart.schemas import ENROLLMENT_COUNTS, LEDGER_LINES, SourceSpec
 
+# Reason of an earlier rejection, carried along when a row is judged again.
+EARLIER_REASON = "motivo_anterior"
 DELIVERY_ORDER = ("src_file", "src_line")
 
 INSURER_COLUMNS = ("registro_ans", "razao_social", "nome_fantasia", "modalidade", "uf",
@@ -78,13 +81,21 @@ def clean_plan_catalog(raw: DataFrame) -> DataFrame:
     return keep_last(rows, ["registro_ans", "cd_produto"], DELIVERY_ORDER).select(*PLAN_COLUMNS)
 
 
+def _origin(raw: DataFrame, spec: SourceSpec) -> list[F.Column]:
+    """Where a row came from, and the row itself as it was delivered."""
+    line = [F.col("received_at").cast("timestamp_ntz").alias(c) if c == "received_at" else F.col(c)
+            for c in (*spec.landing, *spec.columns)]
+    earlier = [F.col(c) for c in (EARLIER_REASON,) if c in raw.columns]
+    return [F.col("src_file"), F.col("received_at"), *earlier, F.struct(*line).alias("linha")]
+
+
 def clean_enrollment_rows(raw: DataFrame, landing: bool = False) -> DataFrame:
     """Typed enrolment rows, one per input row; nothing is dropped.
 
-    With ``landing`` the source file and landing time are kept for rejects
-    and incremental loads.
+    With ``landing`` each row also keeps its source file, its landing time and
+    its delivered text (``linha``), which loads need.
     """
-    extra = [c for c in ("src_file", "received_at") if landing and c in raw.columns]
+    extra = _origin(raw, ENROLLMENT_COUNTS) if landing else []
     return raw.select(
         *extra,
         parse_month_key("id_cmpt_movel").alias("sk_data"),
@@ -100,8 +111,9 @@ def clean_enrollment_rows(raw: DataFrame, landing: bool = False) -> DataFrame:
 
 
 def clean_ledger_rows(raw: DataFrame, landing: bool = False) -> DataFrame:
-    """Typed, classified and quarter-labelled ledger rows, one per input row."""
-    extra = [c for c in ("src_file", "received_at") if landing and c in raw.columns]
+    """Typed, classified and quarter-labelled ledger rows, one per input row;
+    ``landing`` as for enrolment rows."""
+    extra = _origin(raw, LEDGER_LINES) if landing else []
     typed = raw.select(
         *extra,
         parse_date("data").alias("sk_data"),

@@ -75,11 +75,9 @@ def stored_reject_report(wh) -> DataFrame:
     """The same counts read from a warehouse's stored rejects."""
     parts = []
     for fact in ("fact_beneficiarios", "fact_financeiro"):
-        df = wh.read_rejects(fact)
-        if df is not None:
-            parts.append(df.groupBy("src_file", "motivo").agg(
-                F.count(F.lit(1)).cast("long").alias("linhas")).select(
-                F.lit(fact).alias("fato"), "src_file", "motivo", "linhas"))
+        parts.append(wh.read_rejects(fact).groupBy("src_file", "motivo").agg(
+            F.count(F.lit(1)).cast("long").alias("linhas")).select(
+            F.lit(fact).alias("fato"), "src_file", "motivo", "linhas"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthmart import FOCUS_INSURER
@@ -21,12 +21,12 @@ from healthmart.operators.cleaning import (
     plan_rows,
 )
 from healthmart.operators.dedup import keep_last
-from healthmart.operators.facts import UNKNOWN_INSURER, resolve_enrollment, resolve_ledger
+from healthmart.operators.facts import resolve_enrollment, resolve_ledger
 from healthmart.operators.keys import assign_keys
 from healthmart.operators.upsert import upsert
 from healthmart.functions.text import clean_text, nullify_sentinel, pad_registry_code
 from healthmart.plans.storage import Warehouse
-from healthmart.schemas import FACT_PERIOD, WAREHOUSE_TABLES
+from healthmart.schemas import SOURCES, WAREHOUSE_TABLES
 from healthmart.sources.calendar import build_calendar, calendar_bounds
 from healthmart.sources.staging import read_staged, stage_sources
 
@@ -106,38 +106,6 @@ def load_calendar(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     return wh.write_dimension("dim_calendario", build_calendar(wh.spark, start, end))
 
 
-def _load_fact(wh: Warehouse, table: str, id_col: str, resolved: DataFrame,
-               run_ts: dt.datetime) -> DataFrame:
-    """Write accepted rows and rejected rows (with their reason) by period."""
-    obs = Observation(f"load_{table}")
-    observed = resolved.observe(
-        obs,
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_if(F.col("motivo").isNotNull()).alias("rejeitadas"),
-        F.count_if(F.col("motivo") == UNKNOWN_INSURER).alias("operadora_desconhecida"),
-    ).persist()
-    try:
-        start = wh.reserve_fact_ids(table, id_col)
-        ts = F.lit(run_ts).cast("timestamp")
-        accepted = (observed.where(F.col("motivo").isNull())
-                    .withColumn(id_col, F.lit(start) + F.monotonically_increasing_id())
-                    .withColumn("dt_carga", ts))
-        wh.replace_periods(table, accepted)
-        metrics = dict(obs.get)
-        total = metrics.get("linhas", 0) or 0
-        metrics["taxa_operadora_desconhecida"] = (
-            metrics.get("operadora_desconhecida", 0) / total if total else 0.0)
-        wh.metrics[table] = metrics
-        log.info("%s: %s", table, metrics)
-        rejected = (observed.where(F.col("motivo").isNotNull())
-                    .drop("received_at", "sk_operadora", "sk_produto")
-                    .withColumn("dt_carga", ts))
-        wh.write_rejects(table, rejected, observed.select("src_file", FACT_PERIOD[table]))
-    finally:
-        observed.unpersist()
-    return wh.read_fact(table)
-
-
 def _stored_dimension(wh: Warehouse, table: str) -> DataFrame:
     dim = wh.read_dimension(table)
     if dim is None:
@@ -145,16 +113,27 @@ def _stored_dimension(wh: Warehouse, table: str) -> DataFrame:
     return dim
 
 
+def resolved_enrollment(wh: Warehouse, enrollment: DataFrame) -> DataFrame:
+    """Delivered enrolment rows, cleaned, keyed and judged by the stored
+    dimensions."""
+    return resolve_enrollment(clean_enrollment_rows(enrollment, landing=True), _stored_dimension(wh, "dim_operadora"),
+                              _stored_dimension(wh, "dim_produto"))
+
+
+def resolved_ledger(wh: Warehouse, ledger: DataFrame) -> DataFrame:
+    """The same for ledger rows."""
+    return resolve_ledger(clean_ledger_rows(ledger, landing=True), _stored_dimension(wh, "dim_operadora"))
+
+
+RESOLVE = {"fact_beneficiarios": resolved_enrollment, "fact_financeiro": resolved_ledger}
+
+
 def load_fact_enrollment(wh: Warehouse, enrollment: DataFrame,
                          run_ts: dt.datetime | None = None) -> DataFrame:
     """Load enrolment rows: months of the accepted rows are replaced, rows
     with a bad month or an unknown insurer are set aside with ``motivo``.
     Returns the stored fact."""
-    clean = clean_enrollment_rows(enrollment, landing=True)
-    resolved = resolve_enrollment(clean, _stored_dimension(wh, "dim_operadora"),
-                                  _stored_dimension(wh, "dim_produto"))
-    return _load_fact(wh, "fact_beneficiarios", "sk_beneficiarios", resolved,
-                      run_ts or load_time())
+    return _load_fact(wh, "fact_beneficiarios", enrollment, run_ts)
 
 
 def load_fact_ledger(wh: Warehouse, ledger: DataFrame,
@@ -162,10 +141,25 @@ def load_fact_ledger(wh: Warehouse, ledger: DataFrame,
     """Load ledger rows: quarters of the accepted rows are replaced, rows
     with a bad date or an unknown insurer are set aside with ``motivo``.
     Returns the stored fact."""
-    clean = clean_ledger_rows(ledger, landing=True)
-    resolved = resolve_ledger(clean, _stored_dimension(wh, "dim_operadora"))
-    return _load_fact(wh, "fact_financeiro", "sk_financeiro", resolved,
-                      run_ts or load_time())
+    return _load_fact(wh, "fact_financeiro", ledger, run_ts)
+
+
+def _load_fact(wh: Warehouse, table: str, raw: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
+    wh.facts(table).replace_periods(RESOLVE[table](wh, raw), run_ts or load_time())
+    log.info("%s: %s", table, wh.metrics[table])
+    return wh.read_fact(table)
+
+
+def load_state_enrollment(wh: Warehouse, delivery: DataFrame, uf: str | None, run_ts: dt.datetime | None = None) -> None:
+    """Load one member state's enrolment rows.  They replace this state in the
+    months among the accepted ones, and its earlier rejects; other states stay."""
+    wh.facts("fact_beneficiarios").replace_state(resolved_enrollment(wh, delivery), uf, run_ts or load_time())
+
+
+def retry_rejects(wh: Warehouse, table: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Judge a fact's rejected rows again, by the dimensions as they are now.
+    Returns (motivo, recuperadas, restantes)."""
+    return wh.facts(table).retry_rejects(lambda raw: RESOLVE[table](wh, raw), run_ts or load_time())
 
 
 def accepted_dates(sources: dict[str, DataFrame], stored_insurers: DataFrame | None = None) -> DataFrame:
@@ -192,36 +186,45 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, wh: Warehouse,
                       row_minimums: dict[str, int] | None = None,
                       focus: str | None = None, stop_after: str | None = None,
                       check: bool = True) -> DataFrame:
-    """The monthly refresh: stage the four sources, load the calendar and
-    the dimensions, then the facts, then run the quality report.
+    """The monthly refresh: stage the four sources, then load and check the
+    tables from them as :func:`refresh_tables` does.
 
-    The calendar keeps its default bounds unless a fact date falls outside
-    them.  Raises :class:`QualityCheckFailed` after writing when a check
-    fails.  ``stop_after`` names a step after which the run stops, to
-    exercise restarts.  Returns (tabela, linhas) per warehouse table.
+    ``stop_after`` names a step after which the run stops, to exercise
+    restarts.  Returns (tabela, linhas) per warehouse table.
     """
     if stop_after is not None and stop_after not in REFRESH_ORDER:
         raise ValueError(f"unknown step {stop_after!r}; steps are {REFRESH_ORDER}")
+    staging = f"{wh.root}/staging"
+    stage_sources(spark, base_dir, staging)
+    if stop_after == "staging":
+        raise RefreshStopped(stop_after)
+    return refresh_tables(wh, {n: read_staged(spark, staging, n) for n in SOURCES}, row_minimums, focus, stop_after, check)
+
+
+def refresh_tables(wh: Warehouse, sources: dict[str, DataFrame], row_minimums: dict[str, int] | None = None,
+                   focus: str | None = None, stop_after: str | None = None, check: bool = True) -> DataFrame:
+    """Load the calendar and the dimensions, then the facts, then run the
+    quality report.
+
+    The calendar keeps its default bounds unless a fact date falls outside
+    them.  The report is stored as ``relatorios/quality_report``; then
+    :class:`QualityCheckFailed` is raised if a check failed.
+    """
     run_ts = load_time()
 
     def done(step: str) -> None:
         if stop_after == step:
             raise RefreshStopped(step)
 
-    staging = f"{wh.root}/staging"
-    stage_sources(spark, base_dir, staging)
-    done("staging")
-    staged = {n: read_staged(spark, staging, n) for n in
-              ("insurer_registry", "plan_catalog", "enrollment_counts", "ledger_lines")}
-    load_calendar(wh, *calendar_bounds(accepted_dates(staged, wh.read_dimension("dim_operadora"))))
+    load_calendar(wh, *calendar_bounds(accepted_dates(sources, wh.read_dimension("dim_operadora"))))
     done("dim_calendario")
-    load_dim_insurer(wh, staged["insurer_registry"], run_ts)
+    load_dim_insurer(wh, sources["insurer_registry"], run_ts)
     done("dim_operadora")
-    load_dim_plan(wh, staged["plan_catalog"], run_ts)
+    load_dim_plan(wh, sources["plan_catalog"], run_ts)
     done("dim_produto")
-    load_fact_enrollment(wh, staged["enrollment_counts"], run_ts)
+    load_fact_enrollment(wh, sources["enrollment_counts"], run_ts)
     done("fact_beneficiarios")
-    load_fact_ledger(wh, staged["ledger_lines"], run_ts)
+    load_fact_ledger(wh, sources["ledger_lines"], run_ts)
     done("fact_financeiro")
     counts = table_row_counts(wh)
     if check:
@@ -229,6 +232,7 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, wh: Warehouse,
                     "fact_financeiro": 1}
         minimums.update(row_minimums or {})
         report = quality_report(wh, minimums, focus or FOCUS_INSURER)
+        wh.write_dimension("relatorios/quality_report", report)
         raise_on_failure(report)
     return counts
 

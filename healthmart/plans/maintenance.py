@@ -4,19 +4,22 @@ period reloads, and restarting a refresh that stopped midway."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from healthmart.functions.dates import parse_date, parse_month_key, period_label, quarter_label
-from healthmart.operators.cleaning import clean_enrollment_rows, clean_ledger_rows
-from healthmart.operators.facts import resolve_enrollment, resolve_ledger
+from healthmart.functions.dates import period_label
 from healthmart.plans import loads, reports
+from healthmart.plans.facts import ACCEPTED
 from healthmart.plans.model import Star
 from healthmart.plans.storage import Warehouse
 from healthmart.schemas import WAREHOUSE_TABLES
 from healthmart.session import checkpointed
 
+# Name under which the facts note late rows already taken in.
+LATE_ROWS = "linhas_atrasadas"
+
 REPORTS = {
     "loss_ratio_view": reports.loss_ratio_view,
     "market_share_view": reports.market_share_view,
@@ -31,7 +34,7 @@ REPORTS = {
 
 def materialize_reports(wh: Warehouse, star: Star | None = None) -> DataFrame:
     """Store every report as a table named after it under ``relatorios/``,
-    each write a new snapshot that replaces the earlier version whole.
+    replacing the earlier version whole.
     Returns (relatorio, linhas) with the stored row counts."""
     star = star or Star.from_warehouse(wh)
     counts = []
@@ -43,49 +46,64 @@ def materialize_reports(wh: Warehouse, star: Star | None = None) -> DataFrame:
     return wh.spark.createDataFrame(counts, "relatorio string, linhas long")
 
 
-def _touched(resolved: DataFrame, period: str) -> DataFrame:
-    """Distinct periods of the accepted rows."""
-    return resolved.where(F.col("motivo").isNull()).select(period).distinct()
+def landed_before(cutoff: dt.datetime) -> F.Column:
+    return F.col("received_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def incremental_period_refresh(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame],
-                               cutoff: dt.datetime) -> DataFrame:
-    """Load the rows landed before ``cutoff``, then rebuild only the months
-    and quarters touched by accepted rows landed at or after it, each from
-    all of its rows.  Returns (fato, periodo, linhas) per rebuilt period.
+def incremental_period_refresh(wh: Warehouse, sources: dict[str, DataFrame], cutoff: dt.datetime) -> DataFrame:
+    """Add the rows landed at or after ``cutoff`` to facts that hold all
+    earlier ones.
 
-    The touched periods are found with a distinct and applied with a semi
-    join, so nothing but the final counts reaches the driver.
+    Late rows join what their months and quarters already hold, and each such
+    period is stored anew as a whole; earlier rows are not read from the sources
+    again.  The facts note the cutoff, so that a second run adds nothing.
+    Returns (fato, periodo, linhas) per rebuilt period.
     """
-    enr, led = sources["enrollment_counts"], sources["ledger_lines"]
-    loads.load_dim_insurer(wh, sources["insurer_registry"])
-    loads.load_dim_plan(wh, sources["plan_catalog"])
-    before = F.col("received_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    loads.load_fact_enrollment(wh, enr.where(before))
-    loads.load_fact_ledger(wh, led.where(before))
-
-    dim = wh.read_dimension("dim_operadora")
-    late_months = checkpointed(_touched(
-        resolve_enrollment(clean_enrollment_rows(enr.where(~before)), dim), "sk_data"))
-    late_quarters = checkpointed(_touched(
-        resolve_ledger(clean_ledger_rows(led.where(~before)), dim), "trimestre_ref"))
-    enr_month = enr.withColumn("sk_data", parse_month_key("id_cmpt_movel"))
-    led_quarter = led.withColumn("trimestre_ref", quarter_label(parse_date("data")))
-    # Late rows of other periods are all rejects; they go along to be set aside.
-    loads.load_fact_enrollment(wh, enr_month.join(late_months, "sk_data", "left_semi").union(
-        enr_month.where(~before).join(late_months, "sk_data", "left_anti")).drop("sk_data"))
-    loads.load_fact_ledger(wh, led_quarter.join(late_quarters, "trimestre_ref", "left_semi").union(
-        led_quarter.where(~before).join(late_quarters, "trimestre_ref", "left_anti")).drop("trimestre_ref"))
-
-    enr_fact = wh.read_fact("fact_beneficiarios").join(late_months, "sk_data", "left_semi")
-    led_fact = wh.read_fact("fact_financeiro").join(late_quarters, "trimestre_ref", "left_semi")
-    months = enr_fact.groupBy("sk_data").agg(F.count(F.lit(1)).alias("linhas")).select(
-        F.lit("fact_beneficiarios").alias("fato"), period_label("sk_data").alias("periodo"),
-        F.col("linhas").cast("long"))
-    quarters = led_fact.groupBy("trimestre_ref").agg(F.count(F.lit(1)).alias("linhas")).select(
-        F.lit("fact_financeiro").alias("fato"), F.col("trimestre_ref").alias("periodo"),
-        F.col("linhas").cast("long"))
-    return months.unionByName(quarters)
+    found = []
+    for table, raw in (("fact_beneficiarios", sources["enrollment_counts"]), ("fact_financeiro", sources["ledger_lines"])):
+        store = wh.facts(table)
+        late = store.append(loads.RESOLVE[table](wh, raw.where(~landed_before(cutoff))), loads.load_time(),
+                            LATE_ROWS, int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp()))
+        store.rewrite(lambda part, late=late: part.situacao == ACCEPTED and part.periodo in late, lambda rows: rows)
+        rebuilt = store.rows(p for p in store.parts()[0] if p.situacao == ACCEPTED and p.periodo in late)
+        found.append(rebuilt.groupBy(period_name(table).alias("periodo")).agg(F.count(F.lit(1)).alias("linhas")).select(
+            F.lit(table).alias("fato"), "periodo", "linhas"))
+    return found[0].unionByName(found[1])
+
+
+def fill_plan_keys(wh: Warehouse) -> None:
+    """Give stored enrolment rows the plan keys they lack, where the plan is
+    known by now.  Only months with such rows are written again; row ids and
+    load times stay."""
+    store = wh.facts("fact_beneficiarios")
+    plans = wh.read_dimension("dim_produto").select("registro_ans", "cd_produto", F.col("sk_produto").alias("_plano"))
+    keys = ["registro_ans", "cd_produto"]
+    months = {str(r["sk_data"]) for r in store.read().where("sk_produto IS NULL").join(plans, keys, "left_semi")
+              .select("sk_data").distinct().collect()}
+
+    def fill(rows: DataFrame) -> DataFrame:
+        return rows.join(plans, keys, "left").withColumn("sk_produto", F.coalesce("sk_produto", "_plano")).select(*rows.columns)
+
+    store.rewrite(lambda part: part.situacao == ACCEPTED and part.periodo in months, fill)
+
+
+def period_name(table: str) -> F.Column:
+    """A fact row's month as 'yyyy-MM', or its quarter label."""
+    return period_label("sk_data") if table == "fact_beneficiarios" else F.col("trimestre_ref")
+
+
+def stored_periods(wh: Warehouse) -> DataFrame:
+    """(fato, periodo, linhas, total) for every period of both facts, where
+    total sums their lives or closing balances, and for each fact's rejected
+    rows, with no period and no total."""
+    parts = []
+    for table, measure in (("fact_beneficiarios", "qtd_beneficiarios"), ("fact_financeiro", "vl_saldo_final")):
+        count = F.count(F.lit(1)).alias("linhas")
+        parts.append(wh.read_fact(table).groupBy(period_name(table).alias("periodo")).agg(
+            count, F.sum(measure).cast("decimal(38,2)").alias("total")).select(F.lit(table).alias("fato"), "periodo", "linhas", "total"))
+        parts.append(wh.read_rejects(table).agg(count).select(
+            F.lit(table), F.lit(None).cast("string"), "linhas", F.lit(None).cast("decimal(38,2)")))
+    return reduce(DataFrame.union, parts)
 
 
 # Columns that legitimately differ between two loads of the same input.

@@ -1,12 +1,11 @@
 """Warehouse storage on plain Parquet.
 
-Dimensions are written as numbered snapshots (``snap=N``): a load reads the
-current snapshot and writes the next one, so a stopped or failed write never
-damages the table being read, and readers always see a committed snapshot.
-Facts are partitioned by period and loaded with dynamic partition overwrite,
-which replaces exactly the periods present in a batch.  Rejected fact rows
-are partitioned the same way (a row without a valid period goes to the NULL
-partition), so a load replaces the rejects of exactly the periods it holds.
+Every table keeps numbered versions under ``versoes/<table>/snap=N``.  A load
+reads the current version and writes the next one, so a stopped or failed write
+never damages the table being read.  Dimensions and reports are also published
+under their own names, each folder holding exactly the current rows, for
+readers that know nothing of versions.  What a fact's versions list is
+described in :mod:`healthmart.plans.facts`.
 """
 
 from __future__ import annotations
@@ -15,129 +14,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthmart import schemas
-from healthmart.session import list_dirs, path_exists
+from healthmart.plans.facts import FactStore
+from healthmart.session import list_dirs
 
 SNAPSHOT = "snap"
-ID_RANGE = 1 << 50
 
 DIMENSION_SCHEMAS = {
     "dim_calendario": schemas.DIM_CALENDARIO,
     "dim_operadora": schemas.DIM_OPERADORA,
     "dim_produto": schemas.DIM_PRODUTO,
 }
-FACT_SCHEMAS = {
-    "fact_beneficiarios": schemas.FACT_BENEFICIARIOS,
-    "fact_financeiro": schemas.FACT_FINANCEIRO,
-}
 
 
 class Warehouse:
-    """The star schema's tables under one root folder."""
+    """The star schema's tables under one root folder.
+
+    ``pinned`` names the version to read of some or all tables; without it the
+    current ones are read.  With ``publishes`` off, new versions of dimensions
+    are stored but not published.  One load at a time may write to a warehouse.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pinned: dict[str, int] | None = None, publishes: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pinned = pinned or {}
+        self.publishes = publishes
         self.metrics: dict[str, dict] = {}
 
     def path(self, table: str) -> str:
+        """Where the current rows of a dimension or report are published."""
         return f"{self.root}/{table}"
 
-    # -- dimensions -------------------------------------------------------
+    # -- versions ---------------------------------------------------------
     def current_snapshot(self, table: str) -> int | None:
-        """Number of the latest committed snapshot, or None.
+        """Number of the version to read, or None.
 
         Read from the folder listing (``snap=N``): a write commits its
         folder only when the job succeeds, so no query is needed.
         """
-        numbers = [int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.path(table))
+        if table in self.pinned:
+            return self.pinned[table]
+        numbers = [int(name.split("=", 1)[1]) for name in list_dirs(self.spark, f"{self.root}/versoes/{table}")
                    if name.startswith(f"{SNAPSHOT}=") and name.split("=", 1)[1].isdigit()]
         return max(numbers) if numbers else None
 
-    def read_dimension(self, table: str) -> DataFrame | None:
-        """The current snapshot of a dimension, or None before the first load."""
+    def read_version(self, table: str) -> DataFrame | None:
+        """The current version of a table, or None before the first write."""
         snap = self.current_snapshot(table)
         if snap is None:
             return None
         reader = self.spark.read
-        if DIMENSION_SCHEMAS.get(table) is not None:
+        if table in DIMENSION_SCHEMAS:
             reader = reader.schema(DIMENSION_SCHEMAS[table])
-        return reader.parquet(f"{self.path(table)}/{SNAPSHOT}={snap}")
+        return reader.parquet(f"{self.root}/versoes/{table}/{SNAPSHOT}={snap}")
 
-    def write_dimension(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot and return it as stored."""
+    def write_version(self, table: str, df: DataFrame) -> None:
+        """Write ``df`` as the next version of a table."""
+        if self.pinned:
+            raise RuntimeError("a pinned warehouse is for reading")
         snap = (self.current_snapshot(table) or 0) + 1
+        (df.withColumn(SNAPSHOT, F.lit(snap)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT)
+         .parquet(f"{self.root}/versoes/{table}"))
+
+    # -- dimensions and reports -------------------------------------------
+    def read_dimension(self, table: str) -> DataFrame | None:
+        """The current rows of a dimension, or None before the first load."""
+        return self.read_version(table)
+
+    def write_dimension(self, table: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the table's rows, publish them and return them as
+        stored.  What is published comes from the stored version, so a stop in
+        between is mended by the next write."""
         schema = DIMENSION_SCHEMAS.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (df.withColumn(SNAPSHOT, F.lit(snap)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT)
-         .parquet(self.path(table)))
-        return self.read_dimension(table)
+        self.write_version(table, df)
+        stored = self.read_version(table)
+        if self.publishes:
+            stored.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
+        return stored
 
     # -- facts ------------------------------------------------------------
+    def facts(self, table: str) -> FactStore:
+        return FactStore(self, table)
+
     def read_fact(self, table: str) -> DataFrame:
         """The stored fact; empty with the right columns before the first load."""
-        schema = FACT_SCHEMAS[table]
-        if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def reserve_fact_ids(self, table: str, id_col: str) -> int:
-        """Reserve a range of row ids for one load and return its start.
+        return self.facts(table).read()
 
-        Each load appends (table, start, end) to a small side table before
-        writing, so the next load continues after every range ever handed
-        out without scanning the fact's id column.  A load stopped after
-        reserving only wastes its range.  A range holds 2^50 ids, enough for
-        ``monotonically_increasing_id`` over 131 072 partitions.
-        """
-        ranges = f"{self.root}/_id_ranges"
-        start = 0
-        if path_exists(self.spark, ranges):
-            top = (self.spark.read.parquet(ranges).where(F.col("tabela") == table)
-                   .agg(F.max("fim")).first()[0])
-            start = 0 if top is None else int(top)
-        elif path_exists(self.spark, self.path(table)):
-            top = self.read_fact(table).agg(F.max(id_col)).first()[0]
-            start = 0 if top is None else int(top) + 1
-        self.spark.createDataFrame([(table, start, start + ID_RANGE)],
-                                   "tabela string, inicio long, fim long") \
-            .coalesce(1).write.mode("append").parquet(ranges)
-        return start
-
-    def replace_periods(self, table: str, df: DataFrame) -> None:
-        """Replace the periods present in ``df``; other periods stay.  An
-        empty batch changes nothing."""
-        period = schemas.FACT_PERIOD[table]
-        schema = FACT_SCHEMAS[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(period).parquet(self.path(table)))
-
-    # -- rejects ------------------------------------------------------------
-    def write_rejects(self, fact: str, df: DataFrame, loaded: DataFrame) -> None:
-        """Store rejected rows (with ``motivo`` and ``src_file``).
-
-        ``loaded`` has the source file and period of every row of the load,
-        accepted ones too.  Earlier rejects of these files and periods are
-        replaced, even by none; all others stay.
-        """
-        earlier = self.read_rejects(fact)
-        if earlier is not None:
-            period = schemas.FACT_PERIOD[fact]
-            done = loaded.select(F.col("src_file").alias("_file"), F.col(period).alias("_period")).distinct()
-            kept = earlier.join(done, F.col("src_file").eqNullSafe(F.col("_file"))
-                                & F.col(period).eqNullSafe(F.col("_period")), "left_anti")
-            df = kept.unionByName(df, allowMissingColumns=True)
-        self.write_dimension(f"rejeitados/{fact}", df)
-
-    def read_rejects(self, fact: str) -> DataFrame | None:
-        return self.read_dimension(f"rejeitados/{fact}")
+    def read_rejects(self, table: str) -> DataFrame:
+        """Rows set aside by loads of a fact, with ``motivo`` and their text."""
+        return self.facts(table).rejects()
 
     # -- other tables --------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """Any warehouse table by name."""
-        if name in FACT_SCHEMAS:
+        if name in schemas.FACT_SCHEMAS:
             return self.read_fact(name)
         df = self.read_dimension(name)
         if df is None:

@@ -89,10 +89,15 @@ FACT_FINANCEIRO = _schema(
     ("vl_saldo_inicial", _M), ("vl_saldo_final", _M), ("dt_carga", _TS),
     ("trimestre_ref", _S),
 )
-REJECTS = _schema(
-    ("motivo", _S), ("registro_ans", _S), ("sk_data", _D), ("linha", _S), ("dt_carga", _TS),
-    ("src_file", _S),
-)
+FACT_SCHEMAS = {"fact_beneficiarios": FACT_BENEFICIARIOS, "fact_financeiro": FACT_FINANCEIRO}
+FACT_ID = {"fact_beneficiarios": "sk_beneficiarios", "fact_financeiro": "sk_financeiro"}
+FACT_SOURCE = {"fact_beneficiarios": ENROLLMENT_COUNTS, "fact_financeiro": LEDGER_LINES}
+
+# Columns of keyed batches that must hold a value, and what omitted ones get.
+FACT_REQUIRED = {"fact_beneficiarios": ("sk_data", "sk_operadora", "qtd_beneficiarios"),
+                 "fact_financeiro": ("sk_data", "sk_operadora", "vl_saldo_inicial", "vl_saldo_final")}
+FACT_DEFAULTS = {"fact_beneficiarios": {"qtd_beneficiarios": 0},
+                 "fact_financeiro": {"vl_saldo_inicial": 0, "vl_saldo_final": 0}}
 
 # Period column by which each fact is stored and replaced.
 FACT_PERIOD = {"fact_beneficiarios": "sk_data", "fact_financeiro": "trimestre_ref"}

@@ -87,3 +87,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes of the data files directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getLen() for st in fs.listStatus(hadoop_path)
+            if st.isFile() and not st.getPath().getName().startswith(("_", "."))]

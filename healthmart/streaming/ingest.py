@@ -2,34 +2,26 @@
 
 Files dropped into a landing folder are read by Spark's file source, a
 bounded number per micro-batch.  Each micro-batch is cleaned and resolved
-against the stored dimensions exactly as the batch loads do, and written
-with ``foreachBatch`` into partitions named after the micro-batch id with
-dynamic overwrite.  Progress lives in the query's checkpoint, so a restart
-resumes with the next unprocessed file, and a micro-batch replayed after a
-failure rewrites its own partitions instead of appending twice: every input
-row is stored exactly once.
+against the stored dimensions exactly as the batch loads do, and added to the
+same facts.  Progress lives in the query's checkpoint, so a restart resumes
+with the next unprocessed file.  A micro-batch replayed after a failure is
+recognised by its number: every input row is stored exactly once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from healthmart.operators.cleaning import clean_enrollment_rows, clean_ledger_rows
-from healthmart.operators.facts import resolve_enrollment, resolve_ledger
+from healthmart.operators.cleaning import clean_enrollment_rows
+from healthmart.plans import loads
 from healthmart.plans.storage import Warehouse
-from healthmart.schemas import ENROLLMENT_COUNTS, LEDGER_LINES, SourceSpec
-from healthmart.session import path_exists
+from healthmart.schemas import ENROLLMENT_COUNTS, FACT_SOURCE, SourceSpec
 
-BATCH = "lote"
-# Row ids are batch id * 2^41 + monotonically_increasing_id(), which puts
-# the partition index above bit 33; coalescing a micro-batch to at most 256
-# partitions before numbering keeps every id below the next batch's range.
-_BATCH_ID_SHIFT = 1 << 41
-_MAX_BATCH_PARTITIONS = 256
+MONTHLY_LIVES = "relatorios/monthly_lives_stream"
 
 # Input of one micro-batch, so that a backlog is worked off in few large ones.
 BATCH_BYTES = 64 * 2**30
@@ -54,41 +46,19 @@ def read_landing(spark: SparkSession, landing_dir: str, spec: SourceSpec,
             .parquet(landing_dir))
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
-
-
-def write_micro_batch(resolved: DataFrame, batch_id: int, wh: Warehouse, fact: str,
-                      id_col: str) -> None:
-    """Store one resolved micro-batch: accepted rows into ``fact`` and
-    rejected rows (with ``motivo``) into the quarantine, both in partitions
-    named after ``batch_id``.  Writing the same batch again replaces those
-    partitions, so a replay after a failure never duplicates rows."""
-    resolved = resolved.persist()
-    try:
-        ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-        accepted = (resolved.where(F.col("motivo").isNull())
-                    .coalesce(_MAX_BATCH_PARTITIONS)
-                    .withColumn(id_col, F.lit(batch_id * _BATCH_ID_SHIFT)
-                                + F.monotonically_increasing_id())
-                    .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id))
-                    .drop("motivo", "src_file", "received_at"))
-        _write_batch(accepted, wh.path(fact))
-        rejected = (resolved.where(F.col("motivo").isNotNull())
-                    .drop("sk_operadora", "sk_produto")
-                    .withColumn("dt_carga", ts).withColumn(BATCH, F.lit(batch_id)))
-        _write_batch(rejected, f"{wh.root}/quarentena/{fact}")
-    finally:
-        resolved.unpersist()
-
-
-def _ingest(stream: DataFrame, wh: Warehouse, fact: str, id_col: str, prepare,
-            checkpoint_dir: str):
+def ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, fact: str, checkpoint_dir: str,
+           files_per_batch: int | None = None):
+    """Ingest every file landed so far for ``fact``, then stop.
+
+    The checkpoint folder is the stream's identity: the fact notes the last
+    micro-batch it took in from it, in the same step that adds the rows.
+    """
+    stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_micro_batch(prepare(batch), batch_id, wh, fact, id_col)
+        wh.facts(fact).append(loads.RESOLVE[fact](wh, batch), loads.load_time(), stream, batch_id)
 
-    query = (stream.writeStream.foreachBatch(write)
+    query = (read_landing(spark, landing_dir, FACT_SOURCE[fact], files_per_batch).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -98,46 +68,24 @@ def _ingest(stream: DataFrame, wh: Warehouse, fact: str, id_col: str, prepare,
 def ingest_enrollment(spark: SparkSession, landing_dir: str, wh: Warehouse,
                       checkpoint_dir: str, files_per_batch: int | None = None):
     """Ingest every enrolment file landed so far, then stop."""
-    dim_insurer = wh.read_dimension("dim_operadora")
-    dim_plan = wh.read_dimension("dim_produto")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return resolve_enrollment(clean_enrollment_rows(batch, landing=True), dim_insurer,
-                                  dim_plan)
-
-    stream = read_landing(spark, landing_dir, ENROLLMENT_COUNTS, files_per_batch)
-    return _ingest(stream, wh, "fact_beneficiarios", "sk_beneficiarios", prepare,
-                   checkpoint_dir)
+    return ingest(spark, landing_dir, wh, "fact_beneficiarios", checkpoint_dir, files_per_batch)
 
 
 def ingest_ledger(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
                   files_per_batch: int | None = None):
     """Ingest every ledger file landed so far, then stop."""
-    dim_insurer = wh.read_dimension("dim_operadora")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return resolve_ledger(clean_ledger_rows(batch, landing=True), dim_insurer)
-
-    stream = read_landing(spark, landing_dir, LEDGER_LINES, files_per_batch)
-    return _ingest(stream, wh, "fact_financeiro", "sk_financeiro", prepare,
-                   checkpoint_dir)
-
-
-def streamed_fact(spark: SparkSession, wh: Warehouse, fact: str) -> DataFrame | None:
-    """Rows a stream has stored in ``fact`` (without the batch column)."""
-    if not path_exists(spark, wh.path(fact)):
-        return None
-    return spark.read.parquet(wh.path(fact)).drop(BATCH)
+    return ingest(spark, landing_dir, wh, "fact_financeiro", checkpoint_dir, files_per_batch)
 
 
 def monthly_lives_stream(spark: SparkSession, landing_dir: str, dim_insurer: DataFrame,
-                         output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None):
+                         wh: Warehouse, checkpoint_dir: str, files_per_batch: int | None = None):
     """Keep lives and rows per month and member state up to date as
     enrolment files land.
 
     A running aggregate with no watermark: a late row updates its own
     month however late it lands.  The state holds one row per month and
-    state.  Each micro-batch writes the complete, current totals.
+    state.  Each micro-batch stores the complete, current totals as the next
+    version of the table ``MONTHLY_LIVES``.
     """
     stream = read_landing(spark, landing_dir, ENROLLMENT_COUNTS, files_per_batch)
     rows = clean_enrollment_rows(stream).where(F.col("sk_data").isNotNull())
@@ -148,7 +96,7 @@ def monthly_lives_stream(spark: SparkSession, landing_dir: str, dim_insurer: Dat
                   F.count(F.lit(1)).cast("long").alias("linhas"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        wh.write_dimension(MONTHLY_LIVES, batch)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint_dir)

@@ -11,7 +11,7 @@ import pytest
 
 from healthmart import jobs
 from healthmart.operators import checks_sql, cleaning_sql
-from healthmart.plans import loads_sql, reports_sql
+from healthmart.plans import loads_sql, reports_sql, reviews_sql
 
 CASES = {
     "clean_insurer_registry": (jobs.clean_insurer_registry, cleaning_sql.CLEAN_INSURER_REGISTRY_SQL),
@@ -65,6 +65,9 @@ CASES = {
     "loss_ratio_trend": (jobs.loss_ratio_trend, reports_sql.LOSS_RATIO_TREND_SQL),
     "lives_by_contract_type": (jobs.lives_by_contract_type,
                                reports_sql.LIVES_BY_CONTRACT_TYPE_SQL),
+    "restated_loss_ratios": (jobs.restated_loss_ratios, reviews_sql.RESTATED_LOSS_RATIOS_SQL),
+    "missing_filings": (jobs.missing_filings, reviews_sql.MISSING_FILINGS_SQL),
+    "member_turnover": (jobs.member_turnover, reviews_sql.MEMBER_TURNOVER_SQL),
 }
 # Jobs that write a warehouse first; slower, so run on the small tables only.
 LOAD_CASES = {
@@ -74,6 +77,9 @@ LOAD_CASES = {
                                    loads_sql.INCREMENTAL_PERIOD_REFRESH_SQL),
     "quality_report": (jobs.quality_report, checks_sql.QUALITY_REPORT_SQL),
     "check_constraints": (jobs.check_constraints, checks_sql.CHECK_CONSTRAINTS_SQL),
+    "load_state_deliveries": (jobs.load_state_deliveries, reviews_sql.LOAD_STATE_DELIVERIES_SQL),
+    "retry_rejected_rows": (jobs.retry_rejected_rows, reviews_sql.RETRY_REJECTED_ROWS_SQL),
+    "fill_missing_plan_keys": (jobs.fill_missing_plan_keys, reviews_sql.FILL_MISSING_PLAN_KEYS_SQL),
 }
 TABLES = ("insurer_registry", "plan_catalog", "enrollment_counts", "ledger_lines")
 
@@ -128,7 +134,8 @@ def test_loads_small_tables(spark, small, name):
     _compare(spark, small, *LOAD_CASES[name])
 
 
-@pytest.mark.parametrize("name", ["refresh_warehouse", "check_constraints"])
+@pytest.mark.parametrize("name", ["refresh_warehouse", "check_constraints", "incremental_period_refresh",
+                                  "retry_rejected_rows", "fill_missing_plan_keys"])
 def test_loads_odd_tables(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

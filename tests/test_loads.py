@@ -125,7 +125,7 @@ def test_late_rejects_are_set_aside(spark, small, scratch):
 
     wh = Warehouse(spark, scratch)
     sources = read_sources(spark, small)
-    incremental_period_refresh(spark, wh, sources, dt.datetime(2025, 6, 1))
+    incremental_period_refresh(wh, sources, dt.datetime(2025, 6, 1))
     for source, fact in (("enrollment_counts", "fact_beneficiarios"), ("ledger_lines", "fact_financeiro")):
         assert wh.read_fact(fact).count() + wh.read_rejects(fact).count() == sources[source].count()
 
@@ -150,9 +150,9 @@ def test_incremental_refresh_equals_full_load(spark, small, scratch):
 
     sources = read_sources(spark, small)
     inc = Warehouse(spark, os.path.join(scratch, "incremental"))
-    rebuilt = incremental_period_refresh(spark, inc, sources, dt.datetime(2025, 10, 1))
+    rebuilt = incremental_period_refresh(inc, sources, dt.datetime(2025, 10, 1))
     periods = {(r["fato"], r["periodo"]) for r in rebuilt.collect()}
-    assert ("fact_beneficiarios", "2025-09") in periods or periods
+    assert ("fact_beneficiarios", "2025-12") in periods and ("fact_beneficiarios", "2024-01") not in periods
 
     full = Warehouse(spark, os.path.join(scratch, "full"))
     loads.load_dim_insurer(full, sources["insurer_registry"])

@@ -30,7 +30,7 @@ def test_enrollment_stream_resumes_exactly_once(spark, small, scratch):
     _land(enr.where(F.col("received_at") >= F.lit(CUT)), landing)
     ingest.ingest_enrollment(spark, landing, wh, ckpt, files_per_batch=1)
     ingest.ingest_enrollment(spark, landing, wh, ckpt, files_per_batch=1)
-    streamed = ingest.streamed_fact(spark, wh, "fact_beneficiarios")
+    streamed = wh.read_fact("fact_beneficiarios")
 
     batch_wh = Warehouse(spark, os.path.join(scratch, "batch"))
     loads.load_dim_insurer(batch_wh, read_source(spark, small, "insurer_registry"))
@@ -39,8 +39,8 @@ def test_enrollment_stream_resumes_exactly_once(spark, small, scratch):
     assert same_rows(streamed.select(*batch.columns), batch)
     ids = streamed.select("sk_beneficiarios")
     assert ids.distinct().count() == ids.count()
-    quarantined = spark.read.parquet(os.path.join(wh.root, "quarentena", "fact_beneficiarios"))
-    assert streamed.count() + quarantined.count() == enr.count()
+    assert same_rows(wh.read_rejects("fact_beneficiarios"), batch_wh.read_rejects("fact_beneficiarios"))
+    assert streamed.count() + wh.read_rejects("fact_beneficiarios").count() == enr.count()
 
 
 def test_monthly_lives_stream_counts_late_rows(spark, small, scratch):
@@ -49,13 +49,13 @@ def test_monthly_lives_stream_counts_late_rows(spark, small, scratch):
     codes = clean_insurer_registry(dim)
     enr = read_source(spark, small, "enrollment_counts")
     landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
-    out = os.path.join(scratch, "totals")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
     _land(enr.where(F.col("received_at") < F.lit(CUT)), landing)
-    ingest.monthly_lives_stream(spark, landing, codes, out, ckpt)
+    ingest.monthly_lives_stream(spark, landing, codes, wh, ckpt)
     _land(enr.where(F.col("received_at") >= F.lit(CUT)), landing)
-    ingest.monthly_lives_stream(spark, landing, codes, out, ckpt)
-    ingest.monthly_lives_stream(spark, landing, codes, out, ckpt)
-    got = spark.read.parquet(out)
+    ingest.monthly_lives_stream(spark, landing, codes, wh, ckpt)
+    ingest.monthly_lives_stream(spark, landing, codes, wh, ckpt)
+    got = spark.read.parquet(wh.path(ingest.MONTHLY_LIVES))
     from healthmart.plans.model import Star
     from healthmart.sources.raw import read_sources
     star = Star.from_sources(read_sources(spark, small))
@@ -67,18 +67,15 @@ def test_monthly_lives_stream_counts_late_rows(spark, small, scratch):
 
 
 def test_replayed_micro_batch_is_stored_once(spark, small, scratch):
-    from healthmart.operators.cleaning import clean_ledger_rows
-    from healthmart.operators.facts import resolve_ledger
-
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
-    dim = loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
-    batch = resolve_ledger(clean_ledger_rows(read_source(spark, small, "ledger_lines"),
-                                             landing=True), dim)
-    ingest.write_micro_batch(batch, 0, wh, "fact_financeiro", "sk_financeiro")
-    first = ingest.streamed_fact(spark, wh, "fact_financeiro").count()
-    # The same batch written again, as after a failure before the commit.
-    ingest.write_micro_batch(batch, 0, wh, "fact_financeiro", "sk_financeiro")
-    assert ingest.streamed_fact(spark, wh, "fact_financeiro").count() == first
-    accepted_only = batch.where(F.col("motivo").isNull()).limit(10)
-    ingest.write_micro_batch(accepted_only, 1, wh, "fact_financeiro", "sk_financeiro")
-    assert ingest.streamed_fact(spark, wh, "fact_financeiro").count() > first
+    loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
+    resolved = loads.resolved_ledger(wh, read_source(spark, small, "ledger_lines"))
+    store, now = wh.facts("fact_financeiro"), loads.load_time()
+    assert store.append(resolved, now, "a", 0)
+    first = store.read().count()
+    # The same batch again, as after a failure before the stream noted its progress.
+    assert not store.append(resolved, now, "a", 0)
+    assert store.read().count() == first
+    store.append(resolved.limit(10), now, "a", 1)
+    store.append(resolved.limit(10), now, "another", 0)
+    assert store.read().count() + store.rejects().count() == resolved.count() + 20
