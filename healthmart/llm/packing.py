@@ -9,9 +9,13 @@ shuffled, memory is bounded, and a group leaves about half a window unused.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,11 +32,19 @@ PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long, padded_length long")
 
 
+# How the tokenizer cuts normalised text into parts that it encodes one by one.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for lower-case words of ASCII and accented Latin letters, which need no other normalisation.
+LATIN_WORD = re.compile("[!-~À-ÿ]+")
+LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of blank-separated chunks of text.
 
     The tokenizer drops white space and never joins text across it, so a text's ids are
-    those of its chunks in turn.  Ids of chunks already seen are reused.
+    those of its chunks in turn.  Ids of chunks already seen are reused, and so are those of
+    the parts of Latin words if the tokenizer cuts words as ``PARTS`` does.
     """
 
     def __init__(self, path: str):
@@ -40,6 +52,12 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.cuts = json.dumps(PARTS) in self.tokenizer.to_str()
+        self.parts: dict[str, bytes] = {}
+
+    def learn(self, new: list[str], known: dict[str, bytes]) -> None:
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[chunk] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
@@ -48,11 +66,22 @@ class WordIds(dict):
             if len(self) > CACHED_WORDS:
                 self.clear()
                 new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[chunk] = np.asarray(found.ids, "<u4").tobytes()
+            if len(self.parts) > CACHED_WORDS:
+                self.parts.clear()
+            cut = {c: LATIN_PARTS.findall(c.lower()) for c in new if self.cuts and LATIN_WORD.fullmatch(c)}
+            self.learn(list({p for parts in cut.values() for p in parts if p not in self.parts}), self.parts)
+            self.learn([c for c in new if c not in cut], self)
+            for chunk, parts in cut.items():
+                self[chunk] = b"".join(map(self.parts.__getitem__, parts))
         return b"".join(map(self.__getitem__, chunks))
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One tokenizer and its known words for all tasks of a worker process."""
+    return WordIds(path)
+
+
 def best_fit_decreasing(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Window number and offset of each piece.
 
@@ -121,7 +150,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         rows, tokens, sequence = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
