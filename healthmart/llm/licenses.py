@@ -30,15 +30,28 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("mit", "released under the mit license"),
+    ("mit", "licensed under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+# The Creative Commons licences differ by a word or two.
+TEMPLATES += [
+    ("-".join(["cc-by", *(code for code, _ in terms)]),
+     " ".join(["licensed under a creative commons attribution", *(word for _, word in terms), version, "license"]))
+    for terms in ([], [("sa", "sharealike")], [("nc", "noncommercial")], [("nd", "noderivatives")],
+                  [("nc", "noncommercial"), ("sa", "sharealike")], [("nc", "noncommercial"), ("nd", "noderivatives")])
+    for version in ("4 0 international", "3 0 unported")]
+# Words that decide which licence is meant: a notice must have those of its template ...
+NAMES = ["mit", "apache", "gnu", "mozilla", "attribution"]
+# ... and exactly these of them.
+TERMS = ["sharealike", "noncommercial", "noderivatives", "lesser", "affero"]
 
 
 def word_order(texts: DataFrame, words: list[str]) -> list[str]:
@@ -73,8 +86,9 @@ def blocks_of(text: Column, size: int) -> Column:
 
 
 def containment(blocks: Column, size: int, templates: list[tuple[str, str]], order: list[str], least: float) -> Column:
-    """``(label, contained)`` of each template that some run of ``2 * size``
-    words within a block holds enough of."""
+    """``(label, contained)`` of each template that some run of words within a
+    block holds enough of.  A run is a quarter longer than the template, so that
+    words scattered over a text are no notice."""
     rank = {w: i for i, w in enumerate(order)}
     sets = [(label, sorted(set(text.split()), key=rank.get)) for label, text in templates]
     postings: dict[str, list[Column]] = {}
@@ -83,19 +97,27 @@ def containment(blocks: Column, size: int, templates: list[tuple[str, str]], ord
         for at, word in enumerate(words[:len(words) - need + 1]):
             postings.setdefault(word, []).append(F.struct(F.lit(n).alias("n"), F.lit(len(words) - at).alias("left"), F.lit(need).alias("need")))
     index = F.create_map(*[x for word, found in postings.items() for x in (F.lit(word), F.array(*found))])
-    table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(words).alias("words")) for label, words in sets])
+    table = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(words).alias("words"), F.lit(min(2 * size, len(text.split()) * 5 // 4 + 1)).alias("span"),
+                 F.lit([w for w in NAMES + TERMS if w in words]).cast("array<string>").alias("needed"),
+                 F.lit([w for w in TERMS if w not in words]).cast("array<string>").alias("others"))
+        for (label, words), (_, text) in zip(sets, templates, strict=True)])
 
-    def held(block: Column, words: Column) -> Column:
-        """The most of ``words`` that one run of the block has."""
-        runs = F.sequence(F.lit(1), F.greatest(F.size(block) - 2 * size + 1, F.lit(1)))
-        return F.array_max(F.transform(runs, lambda i: F.size(F.array_intersect(words, F.slice(block, i, 2 * size)))))
+    def held(block: Column, template: Column) -> Column:
+        """The most of the template's words that one run of the block has."""
+        def words_in(run: Column) -> Column:
+            decided = (F.size(F.array_except(template.needed, run)) == 0) & ~F.arrays_overlap(template.others, run)
+            return F.when(decided, F.size(F.array_intersect(template.words, run))).otherwise(0)
+
+        runs = F.sequence(F.lit(1), F.greatest(F.size(block) - template.span + 1, F.lit(1)))
+        return F.array_max(F.transform(runs, lambda i: words_in(F.slice(block, i, template.span))))
 
     def matches(b: Column) -> Column:
         near = F.flatten(F.filter(F.transform(b.known, lambda word, at: F.filter(
             F.try_element_at(index, word), lambda p: F.least(p.left, F.size(b.known) - at) >= p.need)), lambda x: x.isNotNull()))
         shares = F.transform(F.array_distinct(near), lambda p: F.struct(
             F.get(table, p.n).label.alias("label"),
-            (held(b.words, F.get(table, p.n).words) / F.size(F.get(table, p.n).words)).alias("contained")))
+            (held(b.words, F.get(table, p.n)) / F.size(F.get(table, p.n).words)).alias("contained")))
         return F.filter(shares, lambda s: s.contained >= least)
 
     known = F.transform(blocks, lambda w: F.struct(w.alias("words"), F.array_intersect(F.lit(order), w).alias("known")))
