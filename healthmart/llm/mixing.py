@@ -70,7 +70,7 @@ def _placed(docs: DataFrame, max_repeats: int) -> DataFrame:
     starts = (sums.withColumn("__start", F.coalesce(F.sum("__sum").over(earlier), F.lit(0))).alias("s")
               .join(targets.alias("t"), F.expr("s.source <=> t.source"))
               .select(F.coalesce("s.source", F.lit("")).alias("__name"), F.col("s.source").isNull().alias("__unnamed"),
-                      "__bucket", "__start", "source_size", "weight", "target"))
+                      "__bucket", "__start", "source_size", F.col("weight").alias("__weight"), "target"))
     within = Window.partitionBy("__name", "__unnamed", "__bucket").orderBy("__order", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (sized.join(starts, ["__name", "__unnamed", "__bucket"])
               .withColumn("__start", F.col("__start") + F.coalesce(F.sum("size").over(within), F.lit(0))))
@@ -78,12 +78,12 @@ def _placed(docs: DataFrame, max_repeats: int) -> DataFrame:
     whole = F.when(F.col("source_size") > 0, F.expr("cast(round(target) as bigint) div source_size")).otherwise(0)
     rest = wanted - whole * F.col("source_size")
     taken = F.col("size") * whole + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("__start")))
-    return placed.select(*kept, "size", "source_size", "target", taken.cast("long").alias("taken"), "__start", "weight")
+    return placed.select(*kept, "size", "source_size", "target", taken.cast("long").alias("taken"), "__start", "__weight")
 
 
 def _position(copy: Column | int, ramp: float) -> Column:
     demand = F.try_divide(F.col("__start") + F.lit(copy) * F.col("source_size"), F.col("target"))
-    return position_of(F.least(demand, F.lit(1.0)), (F.col("weight") - 2) * F.lit(float(ramp)))
+    return position_of(F.least(demand, F.lit(1.0)), (F.col("__weight") - 2) * F.lit(float(ramp)))
 
 
 def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, ramp: float = RAMP) -> DataFrame:

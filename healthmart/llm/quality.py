@@ -103,7 +103,7 @@ def resample(docs: DataFrame, target: DataFrame, keep: int | None = None, sharpn
 
     share = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 12) + 0.5) / F.lit(float(1 << 52))
     drawn = (docs.select(*[c for c in docs.columns if c not in ADDED])
-             .withColumn("importance", F.when(F.trim("text") != "", importance(F.col("text").cast("string"))))
+             .withColumn("importance", F.when(F.col("text").rlike(r"[^\s\p{Z}]"), importance(F.col("text").cast("string"))))
              .withColumn("draw", F.col("importance") * sharpness - F.log(-F.log(share))))
     scores = checkpointed(drawn.select("importance", "draw"))
     keep = scores.where("importance > 0").count() if keep is None else keep

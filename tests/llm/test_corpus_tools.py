@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included, and against
 brute-force versions of the same definition."""
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -100,6 +101,19 @@ def test_archives_read_back_and_refer(spark):
         kind = ("revisit", 2) if page_id == 1 else ("response", None)
         assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), *kind)
     assert warc.record_index(spark, folder).count() == len(pages)
+    assert [r.page_id for r in warc.read_archives(spark, folder, [3]).collect()] == [3]
+
+
+def test_archives_are_plain_compressed_records(spark):
+    import zstandard
+
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame([(7, "http://a.b/", "<p>")], "page_id long, url string, html string"), folder,
+                        dt.datetime(2026, 2, 3, tzinfo=dt.timezone.utc))
+    content = spark.read.format("binaryFile").load(folder).first().content
+    with zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True) as unpacked:
+        lines = unpacked.read().decode().split("\r\n")
+    assert lines[0] == "WARC/1.1" and "WARC-Date: 2026-02-03T00:00:00Z" in lines and "<p>" in lines
 
 
 def vectors(spark):
@@ -170,6 +184,28 @@ of this software and associated documentation files (the "Software"), to deal"""
     assert [r.labels for r in got] == ["mit", "bsd", *["bsd,mit"] * 7, ""]
 
 
+def test_licences_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {cc.format(""): "cc-by", cc.format("-ShareAlike"): "cc-by-sa", cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+             "Students at MIT released the results under embargo; the license plate was blue": "",
+             "subject to the terms of the Eclipse Public License, v. 2.0. This Source Code Form is": "",
+             "some words before. " * 30 + "Licensed under the MIT License": "mit"}
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(texts.values())
+
+
+def test_blank_texts_are_never_kept(spark):
+    table = spark.createDataFrame([(1, "\t\n \r"), (2, "\u00a0 "), (3, "a good text")], "doc_id long, text string")
+    kept = quality.resample(table, table.where("doc_id = 3").select("text"), keep=3).where("kept").collect()
+    assert [r.doc_id for r in kept] == [3]
+
+
+def test_mixing_accepts_any_further_column(spark, docs):
+    more = docs.selectExpr("*", "1 AS weight", "2 AS level", "3 AS cap", "4 AS share", "5 AS position")
+    assert mixing.mix_sources(more).select("weight", "level", "cap", "share").distinct().collect() == [(1, 2, 3, 4)]
+    assert mixing.mixed_corpus(more).columns == more.columns
+
+
 def test_personal_data_adds_what_patterns_miss():
     # Invented data, for the test.
     text = "Ä a@b.co, 300.1.1.1 10.0.0.1 +1 (212) 555-0188; call (415) 555-0132 or 4111 1111 1111 1111"
