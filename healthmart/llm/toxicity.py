@@ -4,8 +4,9 @@ Many simple voters each look for one insulting word, or for words that begin
 alike, since insults are inflected.  Given labels are one more voter, of known
 accuracy.  A generative label model estimates how accurate each other voter is
 and how voters correlate, so that near copies of one voter don't count as many,
-and gives each training document the probability that it is toxic.  A linear classifier is then trained on these probabilities
-over a larger vocabulary and scores every document.
+and gives each training document the probability that it is toxic.  A linear
+classifier is then trained on these probabilities over a larger vocabulary and
+scores every document.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ INSULTS = ["idiot", "moron", "stupid", "dumb", "loser", "trash", "scum", "pathet
 TRAINING_DOCS = 20_000
 VOCABULARY = 600
 VOTERS = 64
-GIVEN_ACCURACY = 0.999
-MOST_EVIDENCE = 4.0
+GIVEN_ACCURACY = 0.99
+MOST_EVIDENCE = 7.0
 PREFIXES = (3, 4, 5, 6, 7)
 DENSE_WORDS = 40
 VOTE_FROM = 0.2
@@ -128,22 +129,26 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, given: np.ndarray, accuracy: float = GIVEN_ACCURACY, rounds: int = 30) -> LabelModel:
-    """Expectation maximisation of two classes of texts whose votes have their
-    own means and one covariance.  ``given`` labels (0 or 1) are independent
-    votes that are right as often as ``accuracy`` says.  The voters' evidence is
-    bounded, since votes are not really normally distributed."""
+    """Expectation maximisation of two classes of texts in which each voter
+    finds something at its own rate.  ``given`` labels (0 or 1) are independent
+    votes that are right as often as ``accuracy`` says.
+
+    A vote counts by the ratio of the voter's rates, and a voter that finds
+    nothing says nothing.  Voters that correlate within a class share their
+    weight, so that copies count as one.  The voters' evidence is bounded, but
+    several of them together can overrule a label.
+    """
     share = min(max(given.mean(), 1e-3), 1 - 1e-3)
     known = np.log(share / (1 - share)) + (2 * given - 1) * np.log(accuracy / (1 - accuracy))
-    p = sigmoid(known)
-    ridge = 0.01 * np.eye(votes.shape[1])
+    p = np.where(given > 0, accuracy, 1 - accuracy)
     for _ in range(rounds):
-        means = [(w @ votes) / max(w.sum(), 1e-9) for w in (1 - p, p)]
-        covariance = sum(((votes - m) * w[:, None]).T @ (votes - m) for m, w in zip(means, (1 - p, p), strict=True)) / len(votes) + ridge
-        direction = np.linalg.solve(covariance, means[1] - means[0])
-        evidence = votes @ direction - (means[0] + means[1]) @ direction / 2
-        p = sigmoid(np.clip(evidence, -MOST_EVIDENCE, MOST_EVIDENCE) + known)
-    spread = np.sqrt(np.diag(covariance))
-    return LabelModel((p @ votes) / np.maximum(votes.sum(0), 1), covariance / np.outer(spread, spread), p)
+        rates = [(w @ votes + 0.5) / (w.sum() + 1) for w in (1 - p, p)]
+        covariance = sum(((votes - m) * w[:, None]).T @ (votes - m) for m, w in zip(rates, (1 - p, p), strict=True)) / len(votes)
+        spread = np.sqrt(np.diag(covariance)) + 1e-9
+        correlation = covariance / np.outer(spread, spread)
+        weights = np.log(rates[1] / rates[0]) / np.maximum((correlation**2).sum(0), 1)
+        p = sigmoid(np.clip(votes @ weights, -MOST_EVIDENCE, MOST_EVIDENCE) + known)
+    return LabelModel((p @ votes) / np.maximum(votes.sum(0), 1), correlation, p)
 
 
 def fit_classifier(x: np.ndarray, p: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:

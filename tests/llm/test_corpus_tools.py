@@ -245,3 +245,16 @@ def test_toxicity_learns_unknown_insults(spark):
     scored = toxicity.score_toxicity(table.where("doc_id >= 300").union(spark.createDataFrame([(999, None, 0)], table.schema)),
                                      table.where("doc_id < 300")).toPandas()
     assert (scored["predicted"] == scored["toxic"]).mean() > 0.97
+
+
+def test_voters_overrule_wrong_labels():
+    rng = np.random.default_rng(2)
+    truth = (rng.random(3000) < 0.2).astype("f8")
+    votes = (rng.random((3000, 6)) < np.where(truth[:, None] > 0, 0.7, 0.01)).astype("f8")
+    # The last two voters are copies of the first, and one voter knows nothing.
+    votes = np.hstack([votes, votes[:, :1], votes[:, :1], (rng.random((3000, 1)) < 0.1)])
+    wrong = (truth > 0) & (rng.random(3000) < 0.05)
+    model = toxicity.fit_label_model(votes, np.where(wrong, 0.0, truth))
+    right = (model.posterior >= 0.5) == (truth > 0)
+    assert wrong.sum() > 10 and right[wrong].mean() > 0.8 and right[~wrong].mean() > 0.995
+    assert model.accuracy[-1] < 0.5 < 0.8 < model.accuracy[0] and model.correlation[0, 6] > 0.9
