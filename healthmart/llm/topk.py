@@ -1,7 +1,8 @@
 """Exact top-k search by inner product over whole-number vectors.
 
 Queries and candidates are packed in blocks and every pair of blocks is scored
-with one matrix product.  The first passes only count scores in histograms:
+with one matrix product.  Each block of candidates has a task of its own, to
+which all blocks of queries come.  The first passes only count scores in histograms:
 each narrows the range that holds a query's k-th best score, until it is known
 exactly.  A last pass keeps what reaches it, and ties go to the smaller id.
 """
@@ -15,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from healthmart.operators.keys import number_in_order
 from healthmart.session import checkpointed
 
 SCALE = 64
@@ -120,15 +122,17 @@ def top_k(vectors: DataFrame, is_query: str, k: int = K, scale: int = SCALE) ->
         F.expr(is_query).alias("is_query")).where(finite)
     count = vectors.count()
     queries = checkpointed(rows.where("is_query").dropDuplicates(["id"]).select("id", "x"))
-    blocks = checkpointed(packed(rows, ROW_BLOCK, count, scale))
-    asked = queries.count()
+    blocks = number_in_order(packed(rows, ROW_BLOCK, count, scale), ["ids"], "block", out_type="int")
+    asked, tasks = queries.count(), blocks.count()
     top, dim = blocks.agg(F.max("top"), F.max("dim")).first()
     reach = min(int((top or 0.0) ** 2) * max(1, dim or 0) + 1, LONG_MAX // 2)
 
     def cells(state: DataFrame) -> DataFrame:
         near = packed(queries.join(state, "id"), QUERY_BLOCK, asked, scale, ("low", "above"))
-        near = near.select([F.col(c).alias(f"q_{c}") for c in near.columns])
-        return blocks.crossJoin(near).where("dim = q_dim")
+        near = near.select(F.explode(F.sequence(F.lit(1), F.lit(tasks))).alias("block"), *[F.col(c).alias(f"q_{c}") for c in near.columns])
+        # Binary columns look smaller to Spark than they are, so it must not choose to broadcast them.
+        own, asking = (t.repartition(max(1, tasks), "block") for t in (blocks, near))
+        return own.join(asking.hint("merge"), "block").where("dim = q_dim")
 
     state = queries.select("id", F.lit(-reach).cast("long").alias("low"), F.lit(0).cast("long").alias("above"))
     span = 2 * reach + 1
