@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from healthmart.operators.keys import assign_keys, number_in_order
 from healthmart.operators.upsert import insert_if_absent, upsert
 from healthmart.plans import loads
-from healthmart.plans.maintenance import same_rows
+from healthmart.plans.maintenance import landed_before, same_rows
 from healthmart.plans.storage import Warehouse
 from healthmart.sources.raw import read_source
 
@@ -119,13 +119,23 @@ def test_rejects_leave_once_their_insurer_is_known(spark, small, scratch):
     assert wh.read_rejects("fact_financeiro").count() == rejects
 
 
+def load_until(wh, sources, cutoff):
+    """Both facts from the rows landed before ``cutoff``."""
+    loads.load_dim_insurer(wh, sources["insurer_registry"])
+    loads.load_dim_plan(wh, sources["plan_catalog"])
+    loads.load_fact_enrollment(wh, sources["enrollment_counts"].where(landed_before(cutoff)))
+    loads.load_fact_ledger(wh, sources["ledger_lines"].where(landed_before(cutoff)))
+
+
 def test_late_rejects_are_set_aside(spark, small, scratch):
     from healthmart.plans.maintenance import incremental_period_refresh
     from healthmart.sources.raw import read_sources
 
     wh = Warehouse(spark, scratch)
     sources = read_sources(spark, small)
-    incremental_period_refresh(wh, sources, dt.datetime(2025, 6, 1))
+    load_until(wh, sources, dt.datetime(2025, 6, 1))
+    for _ in range(2):
+        incremental_period_refresh(wh, sources, dt.datetime(2025, 6, 1))
     for source, fact in (("enrollment_counts", "fact_beneficiarios"), ("ledger_lines", "fact_financeiro")):
         assert wh.read_fact(fact).count() + wh.read_rejects(fact).count() == sources[source].count()
 
@@ -150,6 +160,7 @@ def test_incremental_refresh_equals_full_load(spark, small, scratch):
 
     sources = read_sources(spark, small)
     inc = Warehouse(spark, os.path.join(scratch, "incremental"))
+    load_until(inc, sources, dt.datetime(2025, 10, 1))
     rebuilt = incremental_period_refresh(inc, sources, dt.datetime(2025, 10, 1))
     periods = {(r["fato"], r["periodo"]) for r in rebuilt.collect()}
     assert ("fact_beneficiarios", "2025-12") in periods and ("fact_beneficiarios", "2024-01") not in periods
