@@ -386,6 +386,16 @@ def retry_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def load_insurer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of every insurer, with the later registry deliveries added
+    to the stored history of the earlier ones."""
+    from healthmart.plans.history import HISTORY_COLUMNS, load_insurer_history as load
+
+    wh, registry = _new_warehouse(spark), read_source(spark, base_dir, "insurer_registry")
+    load(wh, registry.where(F.col("src_file") <= EARLIER_DELIVERY))
+    return load(wh, registry.where(F.col("src_file") > EARLIER_DELIVERY)).select(*HISTORY_COLUMNS)
+
+
 def load_state_deliveries(spark: SparkSession, base_dir: str, uf: str | None = "CE") -> DataFrame:
     """Enrolment loaded one member state at a time, and one state once more."""
     wh, enrollment = _loaded_dimensions(spark, base_dir), read_source(spark, base_dir, "enrollment_counts")

@@ -3,7 +3,7 @@ over the raw tables."""
 
 from __future__ import annotations
 
-from healthmart.operators.cleaning_sql import STAR_CTES, with_ctes
+from healthmart.operators.cleaning_sql import INSURER_ROWS_CTE, STAR_CTES, with_ctes
 from healthmart.plans.reports_sql import (
     BEST_AND_WORST_SQL,
     ENROLLMENT_BASE_SQL,
@@ -77,3 +77,16 @@ SELECT CAST(d AS DATE) AS sk_data, CAST(year(d) AS SMALLINT) AS ano,
   CAST(day(d) AS SMALLINT) AS dia, {_WEEKDAYS}[dayofweek(d) + 1] AS dia_semana,
   dayofweek(d) IN (0, 6) AS is_fim_semana
 FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)""")
+
+# Runs of deliveries that say the same of an insurer are one version.
+LOAD_INSURER_HISTORY_SQL = with_ctes(f"""{INSURER_ROWS_CTE},
+seen AS (SELECT * FROM ins_rows WHERE registro_ans IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY registro_ans, src_file ORDER BY src_line DESC) = 1),
+starts AS (SELECT * FROM seen
+           WINDOW w AS (PARTITION BY registro_ans ORDER BY src_file)
+           QUALIFY row_number() OVER w = 1 OR razao_social IS DISTINCT FROM lag(razao_social) OVER w
+             OR nome_fantasia IS DISTINCT FROM lag(nome_fantasia) OVER w
+             OR modalidade IS DISTINCT FROM lag(modalidade) OVER w OR uf IS DISTINCT FROM lag(uf) OVER w)""", """
+SELECT registro_ans, CAST(row_number() OVER w AS INTEGER) AS versao, src_file AS desde, lead(src_file) OVER w AS ate,
+  razao_social, nome_fantasia, modalidade, uf
+FROM starts WINDOW w AS (PARTITION BY registro_ans ORDER BY src_file)""")

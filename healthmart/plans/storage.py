@@ -76,6 +76,9 @@ class Warehouse:
         (df.withColumn(SNAPSHOT, F.lit(snap)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT)
          .parquet(f"{self.root}/versoes/{table}"))
+        if self.current_snapshot(table) != snap:
+            # Without rows there was no partition to write.
+            self.spark.createDataFrame([], df.schema).write.parquet(f"{self.root}/versoes/{table}/{SNAPSHOT}={snap}")
 
     # -- dimensions and reports -------------------------------------------
     def read_dimension(self, table: str) -> DataFrame | None:

@@ -67,6 +67,7 @@ CASES = {
                                reports_sql.LIVES_BY_CONTRACT_TYPE_SQL),
     "restated_loss_ratios": (jobs.restated_loss_ratios, reviews_sql.RESTATED_LOSS_RATIOS_SQL),
     "missing_filings": (jobs.missing_filings, reviews_sql.MISSING_FILINGS_SQL),
+    "load_insurer_history": (jobs.load_insurer_history, loads_sql.LOAD_INSURER_HISTORY_SQL),
     "member_turnover": (jobs.member_turnover, reviews_sql.MEMBER_TURNOVER_SQL),
 }
 # Jobs that write a warehouse first; slower, so run on the small tables only.
