@@ -9,6 +9,7 @@ may be close enough are measured exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +22,23 @@ from healthmart.session import checkpointed
 
 MIN_COSINE = 0.93
 TRAINING_ROWS = 20_000
-LISTS = 64
+LEAST_LISTS = 64
 PROBES = 6
 SUBSPACES = 8
 CODES = 64
 CELL_ROWS = 2048
 CLOSE = 1e-9
+TABLE_CELLS = 5_000_000
 
 
 def k_means(x: np.ndarray, k: int, rounds: int = 8, apart: float = 0.0) -> np.ndarray:
     """Centres of ``x``, starting from rows more than ``apart`` from each other;
     fewer than ``k`` where there are fewer such rows."""
     rows = np.random.default_rng(7).permutation(np.unique(x, axis=0))
-    chosen, far = [], np.full(len(rows), np.inf)
-    while len(chosen) < k and (left := np.nonzero(far > apart**2)[0]).size:
-        chosen.append(rows[left[0]])
-        far = np.minimum(far, ((rows - chosen[-1])**2).sum(1))
+    chosen, far, squares = [], np.full(len(rows), np.inf), (rows**2).sum(1)
+    while len(chosen) < k and (left := far > apart**2 + CLOSE).any():
+        chosen.append(rows[left.argmax()])
+        far = np.minimum(far, squares + squares[left.argmax()] - 2 * rows @ chosen[-1])
     centres = np.array(chosen)
     for _ in range(rounds):
         near = nearest(x, centres)
@@ -47,24 +49,41 @@ def k_means(x: np.ndarray, k: int, rounds: int = 8, apart: float = 0.0) -> np.nd
     return centres
 
 
+def nearest_few(x: np.ndarray, centres: np.ndarray, few: int) -> np.ndarray:
+    """The ``few`` nearest centres of each vector, nearest first, found in
+    blocks of vectors, so that memory is bounded however many centres there are."""
+    few, size = min(few, len(centres)), max(1, TABLE_CELLS // len(centres))
+    out, squares = np.zeros((len(x), few), int), (centres**2).sum(1)
+    for at in range(0, len(x), size):
+        far = squares - 2 * x[at:at + size] @ centres.T
+        best = np.argpartition(far, few - 1, axis=1)[:, :few]
+        out[at:at + size] = np.take_along_axis(best, np.take_along_axis(far, best, 1).argsort(1), 1)
+    return out
+
+
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * x @ centres.T, axis=1)
+    return nearest_few(x, centres, 1)[:, 0]
+
+
+def list_count(rows: int) -> int:
+    """Lists for a table: with half the square root of its rows, a vector is
+    compared with few others and the centres still fit in every task."""
+    return max(LEAST_LISTS, math.isqrt(rows) // 2)
 
 
 class Quantiser:
     """Coarse centres and subspace codebooks for vectors of one length."""
 
-    def __init__(self, sample: np.ndarray):
+    def __init__(self, sample: np.ndarray, lists: int = LEAST_LISTS):
         # Centres stay apart, so that a dense group of near copies is in one list.
-        self.centres = k_means(sample, LISTS, apart=2 * np.sqrt(2 - 2 * MIN_COSINE))
+        self.centres = k_means(sample, lists, apart=2 * np.sqrt(2 - 2 * MIN_COSINE))
         rest = sample - self.centres[nearest(sample, self.centres)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [k_means(rest[:, p], CODES) for p in self.parts]
 
     def lists(self, x: np.ndarray) -> np.ndarray:
         """The nearest lists of each vector, its own first."""
-        far = (self.centres**2).sum(1) - 2 * x @ self.centres.T
-        return np.argsort(far, axis=1, kind="stable")[:, :PROBES]
+        return nearest_few(x, self.centres, PROBES)
 
     def codes(self, x: np.ndarray, own: int) -> np.ndarray:
         rest = x - self.centres[own]
@@ -164,8 +183,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, training
     One row per row of ``vectors`` (``vec_id``, ``embedding``, ``label``):
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (smallest id reachable) and ``kept`` (``vec_id`` is that id).  Codebooks are
-    trained on at most ``training_rows`` distinct vectors; every vector is
-    filed.  A neighbour is missed only where neither vector probes the other's
+    trained on at most ``training_rows`` distinct vectors, or eight for each
+    list if that is more; every vector is filed.  The number of lists grows with
+    the square root of the rows.  A neighbour is missed only where neither vector probes the other's
     list.
 
     Rows whose label, id or vector is null, and vectors that are zero, empty or
@@ -179,12 +199,13 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, training
     usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND exists(x, c -> c <> 0) AND "
                         "NOT exists(x, c -> c IS NULL OR isnan(c) OR abs(c) = double('Infinity'))")
     distinct = checkpointed(usable.groupBy("label", "x").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    width = distinct.agg(F.max(F.size("x"))).first()[0] or 1
-    sample = distinct.select("id", "x").orderBy(F.xxhash64("id")).limit(training_rows).toPandas()
+    total, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("x")), F.lit(1))).first()
+    lists = list_count(total)
+    sample = distinct.select("id", "x").orderBy(F.xxhash64("id")).limit(max(training_rows, 8 * lists)).toPandas()
     if sample.empty:
         found = spark.createDataFrame([], "id long, n long, component long")
     else:
-        quantiser = Quantiser(unit(list(sample["x"]), width))
+        quantiser = Quantiser(unit(list(sample["x"]), width), lists)
         filed = checkpointed(distinct.mapInPandas(filing(quantiser, width), FILED))
         place = ["label", "dim", "list"]
         blocks = (filed.groupBy(*place).agg(F.count_if("is_query").alias("q"), F.count_if(~F.col("is_query")).alias("m"))

@@ -209,7 +209,7 @@ def test_mixing_accepts_any_further_column(spark, docs):
 def test_personal_data_adds_what_patterns_miss():
     # Invented data, for the test.
     text = "Ä a@b.co, 300.1.1.1 10.0.0.1 +1 (212) 555-0188; call (415) 555-0132 or 4111 1111 1111 1111"
-    spans = personal_data.find_spans([text, ""])
+    spans = personal_data.find_spans([text, ""], personal_data.trained_field())
     found = [(personal_data.KINDS[k], text[a:b], plain) for k, a, b, plain in spans[0]]
     assert {("email", "a@b.co", True), ("ip", "10.0.0.1", True), ("card", "4111 1111 1111 1111", True),
             ("phone", "+1 (212) 555-0188", True)} == {f for f in found if f[2]}
