@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 END_ID = 1
 GROUP_TOKENS = 8_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, "
           "sequence_id long, offset long, padded_length long")
