@@ -152,3 +152,26 @@ def test_published_tables_hold_one_version(spark, small, scratch):
         stored = spark.read.parquet(wh.path(f"relatorios/{name}"))
         assert stored.count() == rows and "snap" not in stored.columns
     assert spark.read.parquet(wh.path("dim_operadora")).count() == wh.table("dim_operadora").count()
+
+
+def test_accepted_rows_go_on_without_their_text(spark, sources, full):
+    for fact, source in FACTS.items():
+        resolved = loads.RESOLVE[fact](full, sources[source])
+        kept = F.when(F.col("motivo").isNotNull(), F.col("linha"))
+        assert resolved.where(~F.col("linha_rejeitada").eqNullSafe(kept)).isEmpty()
+        assert not resolved.where("linha_rejeitada IS NOT NULL").isEmpty()
+
+
+def test_a_reload_takes_back_only_the_rejects_that_it_delivers(spark, sources, full, scratch):
+    wh, rows = Warehouse(spark, scratch), sources["ledger_lines"]
+    loads.load_dim_insurer(wh, sources["insurer_registry"].where("src_file = 'cadop_2025_12.csv'").limit(9))
+    loads.load_fact_ledger(wh, rows)
+    loads.load_dim_insurer(wh, sources["insurer_registry"])
+    # Half of the rows again: now accepted, they replace whole quarters.
+    half = F.crc32(F.concat_ws("|", *rows.columns)) % 2 == 0
+    before = wh.read_rejects("fact_financeiro").select(*rows.columns)
+    loads.load_fact_ledger(wh, rows.where(half))
+    after, resolved = wh.read_rejects("fact_financeiro").select(*rows.columns), loads.resolved_ledger(wh, rows.where(half))
+    again = resolved.where("motivo IS NOT NULL").select("linha.*")
+    assert not before.where(half).exceptAll(again).isEmpty()
+    assert same_rows(after, before.where(~half).unionByName(again))
