@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from healthmart import jobs
 from healthmart.functions.text import normalize_state
 from healthmart.operators.checks import QualityCheckFailed
 from healthmart.plans import loads, maintenance
@@ -175,3 +176,11 @@ def test_a_reload_takes_back_only_the_rejects_that_it_delivers(spark, sources, f
     again = resolved.where("motivo IS NOT NULL").select("linha.*")
     assert not before.where(half).exceptAll(again).isEmpty()
     assert same_rows(after, before.where(~half).unionByName(again))
+
+
+def test_states_are_delivered_apart(spark, sources):
+    rows = sources["enrollment_counts"]
+    apart = jobs._state_deliveries(spark, rows)
+    assert same_rows(apart.drop("_uf"), rows)
+    assert all("/_uf=" in file for file in apart.inputFiles())
+    assert apart.where(~F.col("_uf").eqNullSafe(normalize_state("sg_uf"))).isEmpty()
