@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 END_ID = 1
 GROUP_TOKENS = 8_000_000
-CACHED_WORDS = 200_000
+CACHED_PIECES = 100_000
 
 PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, "
           "sequence_id long, offset long, padded_length long")
@@ -34,46 +34,71 @@ PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 # How the tokenizer cuts normalised text into parts that it encodes one by one.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The same for lower-case words of ASCII and accented Latin letters, which need no other normalisation.
-LATIN_WORD = re.compile("[!-~À-ÿ]+")
-LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# The same for lower-case text of ASCII and accented Latin letters, which needs no other normalisation.
+LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \na-zß-öø-ÿ0-9]+")
+LATIN_TEXT = re.compile("[ \n!-~À-ÿ]*")
+# A chunk between blanks that has any other character.
+OTHER_CHUNK = re.compile("(?<![^ \n])[!-~À-ÿ]*+[^ \n!-~À-ÿ][^ \n]*")
 
 
-class WordIds(dict):
-    """Token ids (little-endian 32-bit) of blank-separated chunks of text.
+class WordIds:
+    """Token ids (little-endian 32-bit) of texts, put together from those of their pieces.
 
     The tokenizer drops white space and never joins text across it, so a text's ids are
-    those of its chunks in turn.  Ids of chunks already seen are reused, and so are those of
-    the parts of Latin words if the tokenizer cuts words as ``PARTS`` does.
+    those of its blank-separated chunks in turn.  If the tokenizer cuts words as ``PARTS``
+    does, Latin text is taken in these parts, which recur more often and need no more
+    normalising.  Ids of pieces met lately are reused: when ``known`` is full it becomes
+    ``earlier``, from which pieces still in use are taken back.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.cuts = json.dumps(PARTS) in self.tokenizer.to_str()
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, new: list[str], known: dict[str, bytes]) -> None:
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[chunk] = array("I", found.ids).tobytes()
+        setup = self.tokenizer.to_str()
+        self.cuts = json.dumps(PARTS) in setup and '"use_regex":false' in setup
+        self.of_parts = Tokenizer(self.tokenizer.model)
+        self.of_parts.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Tokens that are found in the text as it is, even within a word.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def pieces(self, text: str) -> tuple[list[str], list[str]]:
+        """The text's pieces in turn, and those of them that are no Latin parts."""
+        if not self.cuts:
+            chunks = text.replace("\n", " ").split(" ")
+            return chunks, chunks
+        if LATIN_TEXT.fullmatch(text):
+            return LATIN_PARTS.findall(text.lower()), []
+        found, others, end = [], [], 0
+        for other in OTHER_CHUNK.finditer(text):
+            found += LATIN_PARTS.findall(text[end:other.start()].lower())
+            found.append(other.group())
+            others.append(other.group())
+            end = other.end()
+        return found + LATIN_PARTS.findall(text[end:].lower()), others
+
+    def learn(self, missing: set[str], others: set[str]) -> None:
+        """Make ``missing`` pieces known; ``others`` are no Latin parts."""
+        again = missing & self.earlier.keys()
+        self.known.update((piece, self.earlier[piece]) for piece in again)
+        new = missing - again
+        for tokenizer, pieces in ((self.of_parts, list(new - others)), (self.tokenizer, list(new & others))):
+            for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+                self.known[piece] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in self]
-        if new:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(set(chunks))
-            if len(self.parts) > CACHED_WORDS:
-                self.parts.clear()
-            cut = {c: LATIN_PARTS.findall(c.lower()) for c in new if self.cuts and LATIN_WORD.fullmatch(c)}
-            self.learn(list({p for parts in cut.values() for p in parts if p not in self.parts}), self.parts)
-            self.learn([c for c in new if c not in cut], self)
-            for chunk, parts in cut.items():
-                self[chunk] = b"".join(map(self.parts.__getitem__, parts))
-        return b"".join(map(self.__getitem__, chunks))
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        pieces, others = self.pieces(text)
+        if len(self.known) >= CACHED_PIECES:
+            self.known, self.earlier = {}, self.known
+        missing = set(pieces).difference(self.known)
+        if missing:
+            self.learn(missing, set(others))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @cache
