@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthmart.llm.components import connected_components
-from healthmart.llm.storage import stored
+from healthmart.llm.storage import small_batches, stored
 
 WORDS = 4
 MIN_PERCENT = 85
@@ -36,6 +36,7 @@ CELL_ROWS = 1000
 ROWS_PER_TASK = 50_000
 CHUNK_SHINGLES = 1_000_000
 FILTER_BITS = 1 << 24
+TEXTS_AT_ONCE = 1000
 
 
 def shingles(text: str, length: int = WORDS) -> np.ndarray:
@@ -133,7 +134,7 @@ def entering(often: np.ndarray, percent: int, length: int):
 
 def may_be_close(n1: np.ndarray, n2: np.ndarray, p1: np.ndarray, p2: np.ndarray, percent: int) -> np.ndarray:
     """Whether sizes and distances to the common pivots allow a link."""
-    apart = np.abs(p1.astype("i8") - p2).sum(1)
+    apart = np.abs(p1.astype("i2") - p2).sum(1, dtype="i8")
     return (100 * np.minimum(n1, n2) >= percent * np.maximum(n1, n2)) & ((100 + percent) * apart <= (100 - percent) * (n1 + n2))
 
 
@@ -222,6 +223,11 @@ def placed_rows(docs: DataFrame, percent: int, length: int) -> DataFrame:
     """``doc_id``, size ``n`` and ``node`` of the shingle set of every row, with
     ``component_id`` and ``kept``, the first node of those with that id in the
     row's group.  Both are null for rows without an id or without words."""
+    with small_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        return _placed_rows(docs, percent, length)
+
+
+def _placed_rows(docs: DataFrame, percent: int, length: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
     rows = stored(texts.mapInPandas(profiles(length), "doc_id long, n long, node long, profile binary"))

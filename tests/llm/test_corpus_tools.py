@@ -19,6 +19,7 @@ from healthmart.llm import (
     personal_data,
     quality,
     shingle_join,
+    storage,
     topk,
     toxicity,
     warc,
@@ -151,6 +152,18 @@ def test_similar_documents(docs):
     assert shingle_join.one_of_each_group(docs.where("doc_id <> 7")).where("doc_id = 8").count() == 0
 
 
+def test_similar_documents_are_read_in_small_batches(spark, docs, monkeypatch):
+    def noting(df):
+        rows.append(int(spark.conf.get(storage.BATCH_ROWS)))
+        return storage.stored(df)
+
+    rows, before = [], spark.conf.get(storage.BATCH_ROWS)
+    monkeypatch.setattr(shingle_join, "stored", noting)
+    shingle_join.similar_documents(docs)
+    assert rows and max(rows) <= 1000
+    assert spark.conf.get(storage.BATCH_ROWS) == before
+
+
 def test_repeated_rows_of_one_id_are_judged_by_their_texts(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
     rows = [(1, a), (1, a), (1, a + " more"), (1, b), (2, a), (2, c), (2, c), (2, None), (3, b), (4, None), (4, None), (None, a), (None, a)]
