@@ -89,7 +89,8 @@ def monthly_lives_stream(spark: SparkSession, landing_dir: str, dim_insurer: Dat
     """
     stream = read_landing(spark, landing_dir, ENROLLMENT_COUNTS, files_per_batch)
     rows = clean_enrollment_rows(stream).where(F.col("sk_data").isNotNull())
-    accepted = rows.join(dim_insurer.select("registro_ans"), "registro_ans", "left_semi")
+    # A running aggregate's plan is fixed before it starts: in a shuffled join, one task would read all rows of a large insurer.
+    accepted = rows.join(F.broadcast(dim_insurer.select("registro_ans")), "registro_ans", "left_semi")
     totals = accepted.groupBy(
         F.year("sk_data").cast("int").alias("ano"), F.month("sk_data").cast("int").alias("mes"),
         "uf").agg(F.sum("qtd_beneficiarios").cast("long").alias("total_vidas"),

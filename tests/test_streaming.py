@@ -66,6 +66,27 @@ def test_monthly_lives_stream_counts_late_rows(spark, small, scratch):
     assert same_rows(got.select(*want.columns), want)
 
 
+def test_monthly_lives_stream_keeps_a_large_insurers_rows_apart(spark, scratch, capsys):
+    landing = os.path.join(scratch, "landing")
+    spark.range(1000).select(
+        F.lit("a.csv").alias("src_file"), F.lit(CUT).alias("received_at"), F.lit("2025-01").alias("id_cmpt_movel"),
+        F.when(F.col("id") < 990, "1").otherwise("2").alias("cd_operadora"), F.lit("CE").alias("sg_uf"),
+        F.lit("2").alias("qt_beneficiario_ativo")).write.parquet(landing)
+    insurers = spark.createDataFrame([("000001",), ("000003",)], "registro_ans string")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = ingest.monthly_lives_stream(spark, landing, insurers, wh, os.path.join(scratch, "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in wh.read_dimension(ingest.MONTHLY_LIVES).select("ano", "mes", "uf", "total_vidas", "linhas").collect()] == [
+        (2025, 1, "CE", 1980, 990)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_replayed_micro_batch_is_stored_once(spark, small, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
