@@ -35,7 +35,8 @@ PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 # How the tokenizer cuts normalised text into parts that it encodes one by one.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same for lower-case text of ASCII and accented Latin letters, which needs no other normalisation.
-LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \na-zß-öø-ÿ0-9]+")
+# Words come first since they are the most frequent; only an apostrophe can begin two kinds of part.
+LATIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \na-zß-öø-ÿ0-9]+")
 LATIN_TEXT = re.compile("[ \n!-~À-ÿ]*")
 # A chunk between blanks that has any other character.
 OTHER_CHUNK = re.compile("(?<![^ \n])[!-~À-ÿ]*+[^ \n!-~À-ÿ][^ \n]*")
@@ -86,8 +87,9 @@ class WordIds:
         self.known.update((piece, self.earlier[piece]) for piece in again)
         new = missing - again
         for tokenizer, pieces in ((self.of_parts, list(new - others)), (self.tokenizer, list(new & others))):
-            for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-                self.known[piece] = array("I", found.ids).tobytes()
+            if pieces:
+                for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+                    self.known[piece] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
