@@ -26,11 +26,11 @@ def resolve(clean: DataFrame, dim_insurer: DataFrame, bad_period: str) -> DataFr
     """Clean rows with the insurer key attached and ``motivo`` set for rows
     that cannot be loaded (NULL for accepted rows).
 
-    The join is a left join on the code; with a dimension far smaller than
-    the fact Spark broadcasts it, otherwise it sort-merges and adaptive
-    execution splits a hot code across tasks.
+    The insurers are always broadcast, a code and a key each.  A shuffled join
+    would move every row with its delivered text, and gather the rows of a
+    large insurer.
     """
-    joined = clean.join(_insurer_keys(dim_insurer), "registro_ans", "left")
+    joined = clean.join(F.broadcast(_insurer_keys(dim_insurer)), "registro_ans", "left")
     motivo = (F.when(F.col("sk_data").isNull(), F.lit(bad_period))
               .when(F.col("_known").isNull(), F.lit(UNKNOWN_INSURER)))
     judged = joined.withColumn("motivo", motivo).drop("_known")

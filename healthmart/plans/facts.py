@@ -196,7 +196,7 @@ class FactStore:
         codes = checkpointed(left.select("registro_ans").distinct())
         if codes.isEmpty():
             return left
-        return without(resolved.where(F.col(REASON).isNull()).join(codes, "registro_ans", "left_semi"), left)
+        return without(resolved.where(F.col(REASON).isNull()).join(F.broadcast(codes), "registro_ans", "left_semi"), left)
 
     def replace_state(self, resolved: DataFrame, uf: str | None, run_ts: dt.datetime) -> None:
         """Load one state's rows so that they replace that state in the periods

@@ -184,3 +184,19 @@ def test_states_are_delivered_apart(spark, sources):
     assert same_rows(apart.drop("_uf"), rows)
     assert all("/_uf=" in file for file in apart.inputFiles())
     assert apart.where(~F.col("_uf").eqNullSafe(normalize_state("sg_uf"))).isEmpty()
+
+
+def test_reloads_look_through_accepted_rows_where_they_are_read(spark, sources, scratch, capsys):
+    wh, rows = with_dimensions(spark, scratch, sources), sources["ledger_lines"]
+    store = wh.facts("fact_financeiro")
+    store.append(loads.resolved_ledger(wh, rows), NOW)
+    earlier = store.rows(p for p in store.parts()[0] if p.situacao == "rejeitada")
+    again = loads.resolved_ledger(wh, rows.where("data = '2025-01-01'"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store._not_delivered(earlier, again, []).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [registro_ans" in plan and "SortMergeJoin [registro_ans" not in plan

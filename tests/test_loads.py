@@ -253,3 +253,21 @@ def test_staging_keeps_positions_and_checks_columns_first(spark, small, scratch)
     with pytest.raises(MissingColumnsError):
         stage_sources(spark, broken, os.path.join(scratch, "staging2"))
     assert not path_exists(spark, os.path.join(scratch, "staging2"))
+
+
+def test_rows_are_judged_where_they_are_read(spark, small, scratch, capsys):
+    wh = Warehouse(spark, scratch)
+    loads.load_dim_insurer(wh, read_source(spark, small, "insurer_registry"))
+    loads.load_dim_plan(wh, read_source(spark, small, "plan_catalog"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loads.resolved_ledger(wh, read_source(spark, small, "ledger_lines")).explain()
+        ledger = capsys.readouterr().out
+        loads.resolved_enrollment(wh, read_source(spark, small, "enrollment_counts")).explain()
+        enrollment = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in ledger and "hashpartitioning" not in ledger
+    # Only plans are looked up by a shuffle.
+    assert "BroadcastHashJoin" in enrollment and enrollment.count("SortMergeJoin") == 1
